@@ -46,20 +46,25 @@ def header_of(spark: SparkSession, csv_path: str) -> tuple:
     return tuple(first)
 
 
-def read_readings_by_layout(spark: SparkSession, csv_paths: list[str]) -> DataFrame:
+def read_readings_by_layout(spark: SparkSession, csv_paths: list[str],
+                            null_value: str | None = None) -> DataFrame:
     """Readings from several files whose headers differ in order or extras.
 
     Files are grouped by header; each group is read with its own header and
     the groups are unioned by column name (a single multi-file read would
-    apply one file's header to all).
+    apply one file's header to all). ``null_value`` is the text that marks a
+    NULL field, when the files mark them; otherwise empty fields read as NULL.
     """
     groups: dict[tuple, list[str]] = {}
     for p in csv_paths:
         groups.setdefault(header_of(spark, p), []).append(p)
     parts = []
     for paths in groups.values():
-        df = (spark.read.option("header", True).option("inferSchema", False)
-              .option("quote", '"').option("escape", '"').csv(paths))
+        reader = (spark.read.option("header", True).option("inferSchema", False)
+                  .option("quote", '"').option("escape", '"'))
+        if null_value is not None:
+            reader = reader.option("nullValue", null_value)
+        df = reader.csv(paths)
         parts.append(df.select(*[F.col(c).cast("string").alias(c) for c in READING_COLUMNS]))
     out = parts[0]
     for p in parts[1:]:

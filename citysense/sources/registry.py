@@ -43,8 +43,10 @@ def text_range_predicates(column: str, boundaries: list[str]) -> list[str]:
     """WHERE clauses that split a text key into contiguous ranges.
 
     Every non-NULL key satisfies exactly one range and NULL keys have their
-    own clause, so the union of the ranges is the whole table once.
+    own clause, so the union of the ranges is the whole table once. The
+    column name is quoted, so it matches a column created by Spark exactly.
     """
+    column = '"' + column.replace('"', '""') + '"'
     bounds = sorted(set(boundaries))
     quoted = ["'" + b.replace("'", "''") + "'" for b in bounds]
     if not quoted:
