@@ -34,29 +34,31 @@ def _key_repeated(text: Column, key: str) -> Column:
     return (first > 0) & (F.call_function("locate", F.lit(token), text, first + 1) > 0)
 
 
-def extract_wire_fields(text: Column) -> Column:
-    """The four top-level fields of one JSON object, each as text.
-
-    A string gives its content and a number its literal. A missing key, JSON
-    null or a payload that is not one complete JSON object gives NULL; a bare
-    NaN is accepted. When a key appears twice its first occurrence counts:
-    one ``from_json`` parse serves the common case, and the rare payload that
-    repeats a key is re-read with ``get_json_object``, which keeps the first.
-    """
-    parsed = F.from_json(text, _WIRE_TEXT_SCHEMA)
-    repeated = None
-    for key in WIRE_FIELDS:
-        cond = _key_repeated(text, key)
-        repeated = cond if repeated is None else (repeated | cond)
-    first_wins = F.get_json_object(text, "$").isNotNull()
-    fields = []
+def key_repeated(text: Column) -> Column:
+    """True when any of the four wire keys occurs twice in the text."""
+    cond = None
     for key in WIRE_FIELDS:
-        fields.append(
-            F.when(repeated & first_wins, F.get_json_object(text, f"$.{key}"))
-            .otherwise(parsed[key])
-            .alias(key)
-        )
-    return F.struct(*fields)
+        c = _key_repeated(text, key)
+        cond = c if cond is None else (cond | c)
+    return cond
+
+
+def parse_wire_json(text: Column) -> Column:
+    """All four top-level fields as text, from one JSON parse (a repeated
+    key keeps its last occurrence here; see ``first_occurrence``)."""
+    return F.from_json(text, _WIRE_TEXT_SCHEMA)
+
+
+def first_occurrence(text: Column, parsed: Column, repeated: Column, key: str) -> Column:
+    """Field text where a repeated key counts at its first occurrence.
+
+    Only payloads that repeat a key are re-read with ``get_json_object``,
+    which keeps the first occurrence but rejects documents with a bare NaN;
+    those keep the single-parse value.
+    """
+    return (F.when(repeated & F.get_json_object(text, "$").isNotNull(),
+                   F.get_json_object(text, f"$.{key}"))
+            .otherwise(parsed[key]))
 
 
 def ts_from_text(text: Column) -> Column:

@@ -12,26 +12,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citysense.functions.wire import (
-    air_quality_filter, decode_payload, extract_wire_fields, float_from_text,
-    round_coordinate, round_reading, ts_from_text,
+    WIRE_FIELDS, air_quality_filter, decode_payload, first_occurrence, float_from_text,
+    key_repeated, parse_wire_json, round_coordinate, round_reading, ts_from_text,
 )
 from citysense.operators.joins import broadcast_if_small
 from citysense.settings import AIR_QUALITY_PATTERNS, OBSERVATION_COLUMNS
 
 
+def decode_messages(messages: DataFrame, keep: tuple = ("partition", "offset"),
+                    payload: bool = False) -> DataFrame:
+    """Field texts of each message: ``keep`` columns, optionally ``payload``
+    (the decoded text), then ``ts_text, node_id, sensor_path, value_text``.
+
+    Each step is its own projection over named columns, so the payload is
+    decoded once and parsed once per row.
+    """
+    keep = tuple(keep)
+    text = messages.select(*keep, decode_payload(F.col("value")).alias("_text"))
+    parsed = text.select(*keep, "_text", parse_wire_json(F.col("_text")).alias("_j"),
+                         key_repeated(F.col("_text")).alias("_dup"))
+    fields = [first_occurrence(F.col("_text"), F.col("_j"), F.col("_dup"), k) for k in WIRE_FIELDS]
+    return parsed.select(*keep, *([F.col("_text").alias("payload")] if payload else []),
+                         fields[0].alias("ts_text"), fields[1].alias("node_id"),
+                         fields[2].alias("sensor_path"), fields[3].alias("value_text"))
+
+
+def typed_fields(decoded: DataFrame) -> DataFrame:
+    """Typed reading fields from ``decode_messages`` output."""
+    rest = [c for c in decoded.columns if c not in ("ts_text", "value_text")]
+    return decoded.select(*[c for c in rest if c not in ("node_id", "sensor_path")],
+                          ts_from_text(F.col("ts_text")).alias("ts"), "node_id", "sensor_path",
+                          float_from_text(F.col("value_text")).alias("value_hrf"))
+
+
 def parse_messages(messages: DataFrame, keep: tuple = ("partition", "offset")) -> DataFrame:
     """Typed reading fields of each message; bad input gives NULL fields.
 
     Columns: ``keep`` columns, then ``ts bigint, node_id string,
     sensor_path string, value_hrf float``.
     """
-    f = extract_wire_fields(decode_payload(F.col("value"))).alias("f")
-    return (messages.select(*keep, f)
-            .select(*keep,
-                    ts_from_text(F.col("f.ts")).alias("ts"),
-                    F.col("f.node_id").alias("node_id"),
-                    F.col("f.sensor_path").alias("sensor_path"),
-                    float_from_text(F.col("f.value_hrf")).alias("value_hrf")))
+    return typed_fields(decode_messages(messages, keep))
 
 
 def air_quality_readings(parsed: DataFrame, patterns=AIR_QUALITY_PATTERNS) -> DataFrame:
@@ -49,16 +69,17 @@ def split_required(readings: DataFrame) -> DataFrame:
     return readings.withColumn("accepted", required_fields_ok())
 
 
+def rejects_of(readings: DataFrame) -> DataFrame:
+    """Rejects side output of filtered readings that carry ``payload``."""
+    return (readings.where(F.col("ts").isNull())
+            .select("partition", "offset", "payload", "sensor_path",
+                    F.lit("ts_missing").alias("reason")))
+
+
 def rejected_readings(messages: DataFrame, patterns=AIR_QUALITY_PATTERNS) -> DataFrame:
     """Air-quality messages that lack a usable time, with their payload."""
-    text = decode_payload(F.col("value"))
-    f = extract_wire_fields(text)
-    rows = messages.select("partition", "offset", text.alias("payload"), f.alias("f"))
-    return (rows.where(air_quality_filter(F.col("f.sensor_path"), patterns)
-                       & ts_from_text(F.col("f.ts")).isNull())
-            .select("partition", "offset", "payload",
-                    F.col("f.sensor_path").alias("sensor_path"),
-                    F.lit("ts_missing").alias("reason")))
+    decoded = typed_fields(decode_messages(messages, ("partition", "offset"), payload=True))
+    return rejects_of(air_quality_readings(decoded, patterns))
 
 
 def node_dimension(nodes: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def _path(tables_dir: str, name: str) -> str:
 
 def _raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return S.read_digest_readings(spark, _path(tables_dir, "digest_readings"))
+    return inputs.spread(S.read_digest_readings(spark, _path(tables_dir, "digest_readings")))
 
 
 def _raw_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def convert_digest_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame
     """Typed readings written once as a Parquet table partitioned by chunk."""
     typed = D.typed_readings(_raw_readings(spark, tables_dir))
     path = scratch_path(spark, "digest-typed")
-    (typed.repartitionByRange("chunk", "ts").write.mode("overwrite")
+    (typed.sortWithinPartitions("chunk", "ts").write.mode("overwrite")
      .partitionBy("chunk").parquet(path))
     back = spark.read.parquet(path)
     return back.select("ts", "node_id", "subsystem", "sensor", "parameter", "sensor_path",

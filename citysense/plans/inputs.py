@@ -9,9 +9,22 @@ from citysense.sources.registry import read_node_registry, read_sensor_registry
 from citysense.sources.topic import read_messages
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan with fewer splits than task slots one task per slot.
+
+    Large inputs already arrive in many splits and are returned unchanged;
+    a small file read as one or two splits would otherwise leave most cores
+    idle during CPU-heavy decoding.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_messages(spark, table_path(tables_dir, "wire_messages"))
+    return spread(read_messages(spark, table_path(tables_dir, "wire_messages")))
 
 
 def nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,4 +37,4 @@ def sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     use_utc(spark)
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))

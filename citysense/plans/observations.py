@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark import StorageLevel
+
 from citysense.operators.enrich import (
-    accepted_air_quality, air_quality_readings, enrich, parse_messages,
-    rejected_readings, split_required,
+    accepted_air_quality, air_quality_readings, decode_messages, enrich, parse_messages,
+    rejected_readings, rejects_of, required_fields_ok, split_required, typed_fields,
 )
 from citysense.plans import inputs
 from citysense.session import scratch_path
@@ -37,9 +39,22 @@ def run_enrichment(spark: SparkSession, tables_dir: str, observations_path: str,
 
     Reads both registries afresh, writes messages without a usable time to
     the rejects table and appends the facts to the chunked observations table.
+    Messages are decoded once: the filtered readings are kept (in memory,
+    spilling to disk) for both outputs, with the payload text only on the
+    rows that become rejects.
     """
-    append_rejects(rejected_readings(inputs.messages(spark, tables_dir)), rejects_path)
-    write_time_chunked(enriched_rows(spark, tables_dir), observations_path)
+    decoded = typed_fields(decode_messages(inputs.messages(spark, tables_dir),
+                                           ("partition", "offset"), payload=True))
+    filtered = air_quality_readings(decoded).withColumn(
+        "payload", F.when(F.col("ts").isNull(), F.col("payload")))
+    filtered.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        append_rejects(rejects_of(filtered), rejects_path)
+        facts = enrich(filtered.where(required_fields_ok()), inputs.nodes(spark, tables_dir),
+                       inputs.sensors(spark, tables_dir))
+        write_time_chunked(facts, observations_path)
+    finally:
+        filtered.unpersist()
 
 
 def enrich_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
