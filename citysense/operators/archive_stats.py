@@ -12,7 +12,9 @@ from citysense.operators.sequence import (
     exact_group_median, with_global_position, with_previous, with_running_count,
 )
 
-DAY = 86400
+# Ordered work is split per key and hour; hours are stitched together through
+# a per-hour summary, so even a very busy node-day spreads over many tasks.
+BUCKET_S = 3600
 
 
 def sorted_export(raw: DataFrame) -> DataFrame:
@@ -32,16 +34,16 @@ def reporting_sessions(raw: DataFrame, max_gap_s: int = 1800) -> DataFrame:
     """Sessions per node: a gap of more than ``max_gap_s`` starts a new one.
 
     Repeated times are counted first, so sessions are built over distinct
-    (node, time) pairs; node-days are the unit of parallelism.
+    (node, time) pairs; node-hours are the unit of parallelism.
     """
     t = F.unix_seconds(parse_digest_time(F.col("timestamp")))
     times = (raw.select("node_id", t.alias("t")).where(F.col("t").isNotNull())
              .groupBy("node_id", "t").agg(F.count(F.lit(1)).alias("n"))
-             .withColumn("day", F.floor(F.col("t") / DAY)))
-    prev = with_previous(times, ["node_id"], ["t"], "day", ["t"])
+             .withColumn("bucket", F.floor(F.col("t") / BUCKET_S)))
+    prev = with_previous(times, ["node_id"], ["t"], "bucket", ["t"])
     flagged = prev.withColumn(
         "start", F.col("prev_t").isNull() | (F.col("t") - F.col("prev_t") > max_gap_s))
-    numbered = with_running_count(flagged, ["node_id"], ["t"], "day", "start", "session")
+    numbered = with_running_count(flagged, ["node_id"], ["t"], "bucket", "start", "session")
     s = numbered.groupBy("node_id", "session").agg(
         F.min("t").alias("a"), F.max("t").alias("b"), F.sum("n").alias("n_readings"))
     return s.select("node_id", F.timestamp_seconds("a").alias("session_start"),
@@ -57,12 +59,12 @@ def stuck_runs(raw: DataFrame, min_length: int = 10) -> DataFrame:
             .where(F.col("t").isNotNull() & (F.col("value_hrf") != "NA")
                    & ~F.coalesce(F.col("parameter") == "id", F.lit(False)))
             .select(*keys, "t", "value_hrf")
-            .withColumn("day", F.floor(F.col("t") / DAY)))
+            .withColumn("bucket", F.floor(F.col("t") / BUCKET_S)))
     order = ["t", "value_hrf"]
-    prev = with_previous(rows, keys, order, "day", ["value_hrf"])
+    prev = with_previous(rows, keys, order, "bucket", ["value_hrf"])
     flagged = prev.withColumn(
         "start", F.col("prev_value_hrf").isNull() | (F.col("prev_value_hrf") != F.col("value_hrf")))
-    numbered = with_running_count(flagged, keys, order, "day", "start", "run")
+    numbered = with_running_count(flagged, keys, order, "bucket", "start", "run")
     runs = numbered.groupBy(*keys, "run").agg(
         F.first("value_hrf").alias("value_hrf"), F.min("t").alias("a"), F.max("t").alias("b"),
         F.count(F.lit(1)).alias("run_length"))

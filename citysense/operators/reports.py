@@ -131,10 +131,21 @@ def top_nodes(parsed: DataFrame, k: int = 10) -> DataFrame:
 
 
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
-    """Payload byte strings held by two or more messages."""
-    g = (messages.where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("copies"),
-                                       F.min("timestamp").alias("first_seen"),
-                                       F.max("timestamp").alias("last_seen"))
+    """Payload byte strings held by two or more messages.
+
+    A first pass shuffles only a 64-bit hash and the length of each payload
+    to find candidate copies; only candidates are then grouped by their
+    full bytes, which settles hash collisions exactly.
+    """
+    m = (messages.where(F.col("value").isNotNull())
+         .select("value", "timestamp", F.xxhash64("value").alias("h"),
+                 F.length("value").alias("n")))
+    candidates = (m.groupBy("h", "n").agg(F.count(F.lit(1)).alias("c"))
+                  .where(F.col("c") >= 2).select("h", "n"))
+    g = (m.join(candidates, ["h", "n"], "left_semi")
+         .groupBy("value").agg(F.count(F.lit(1)).alias("copies"),
+                               F.min("timestamp").alias("first_seen"),
+                               F.max("timestamp").alias("last_seen"))
          .where(F.col("copies") >= 2))
     return g.select(F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
                     "copies", "first_seen", "last_seen")
