@@ -25,16 +25,21 @@ def decode_messages(messages: DataFrame, keep: tuple = ("partition", "offset"),
     (the decoded text), then ``ts_text, node_id, sensor_path, value_text``.
 
     Each step is its own projection over named columns, so the payload is
-    decoded once and parsed once per row.
+    decoded once and parsed once per row. The fields leave through a
+    one-row ``inline`` generator: filters on them (a required ``ts``, a path
+    pattern) then stay above the decoding instead of being pushed into the
+    scan, where each would repeat the whole parse.
     """
     keep = tuple(keep)
     text = messages.select(*keep, decode_payload(F.col("value")).alias("_text"))
     parsed = text.select(*keep, "_text", parse_wire_json(F.col("_text")).alias("_j"),
                          key_repeated(F.col("_text")).alias("_dup"))
     fields = [first_occurrence(F.col("_text"), F.col("_j"), F.col("_dup"), k) for k in WIRE_FIELDS]
-    return parsed.select(*keep, *([F.col("_text").alias("payload")] if payload else []),
-                         fields[0].alias("ts_text"), fields[1].alias("node_id"),
-                         fields[2].alias("sensor_path"), fields[3].alias("value_text"))
+    row = F.struct(*[F.col(c) for c in keep],
+                   *([F.col("_text").alias("payload")] if payload else []),
+                   fields[0].alias("ts_text"), fields[1].alias("node_id"),
+                   fields[2].alias("sensor_path"), fields[3].alias("value_text"))
+    return parsed.select(F.inline(F.array(row)))
 
 
 def typed_fields(decoded: DataFrame) -> DataFrame:
