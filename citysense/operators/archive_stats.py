@@ -9,7 +9,7 @@ from citysense.functions.time import parse_digest_time
 from citysense.operators.digest import reading_value, sensor_path_of
 from citysense.operators.joins import broadcast_if_small
 from citysense.operators.sequence import (
-    exact_group_median, with_global_position, with_previous, with_running_count,
+    exact_group_median, with_global_position, with_segment_ids,
 )
 
 # Ordered work is split per key and hour; hours are stitched together through
@@ -40,10 +40,8 @@ def reporting_sessions(raw: DataFrame, max_gap_s: int = 1800) -> DataFrame:
     times = (raw.select("node_id", t.alias("t")).where(F.col("t").isNotNull())
              .groupBy("node_id", "t").agg(F.count(F.lit(1)).alias("n"))
              .withColumn("bucket", F.floor(F.col("t") / BUCKET_S)))
-    prev = with_previous(times, ["node_id"], ["t"], "bucket", ["t"])
-    flagged = prev.withColumn(
-        "start", F.col("prev_t").isNull() | (F.col("t") - F.col("prev_t") > max_gap_s))
-    numbered = with_running_count(flagged, ["node_id"], ["t"], "bucket", "start", "session")
+    numbered = with_segment_ids(times, ["node_id"], ["t"], "bucket", ["t"],
+                                lambda p, c: c["t"] - p["t"] > max_gap_s, "session")
     s = numbered.groupBy("node_id", "session").agg(
         F.min("t").alias("a"), F.max("t").alias("b"), F.sum("n").alias("n_readings"))
     return s.select("node_id", F.timestamp_seconds("a").alias("session_start"),
@@ -61,10 +59,8 @@ def stuck_runs(raw: DataFrame, min_length: int = 10) -> DataFrame:
             .select(*keys, "t", "value_hrf")
             .withColumn("bucket", F.floor(F.col("t") / BUCKET_S)))
     order = ["t", "value_hrf"]
-    prev = with_previous(rows, keys, order, "bucket", ["value_hrf"])
-    flagged = prev.withColumn(
-        "start", F.col("prev_value_hrf").isNull() | (F.col("prev_value_hrf") != F.col("value_hrf")))
-    numbered = with_running_count(flagged, keys, order, "bucket", "start", "run")
+    numbered = with_segment_ids(rows, keys, order, "bucket", ["value_hrf"],
+                                lambda p, c: p["value_hrf"] != c["value_hrf"], "run")
     runs = numbered.groupBy(*keys, "run").agg(
         F.first("value_hrf").alias("value_hrf"), F.min("t").alias("a"), F.max("t").alias("b"),
         F.count(F.lit(1)).alias("run_length"))

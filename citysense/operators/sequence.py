@@ -54,27 +54,6 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], bucket: str,
     return out
 
 
-def with_running_count(df: DataFrame, keys: list[str], order: list[str], bucket: str,
-                       flag: str, out: str) -> DataFrame:
-    """Add ``out``: number of rows with ``flag`` true up to and including this
-    row, per key in ``order``."""
-    wb = (Window.partitionBy(*keys, bucket).orderBy(*order)
-          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    f = F.col(flag).cast("bigint")
-    local = df.withColumn("_local", F.sum(f).over(wb))
-    totals = df.groupBy(*keys, bucket).agg(F.sum(f).alias("_n"))
-    wk = (Window.partitionBy(*keys).orderBy(bucket)
-          .rowsBetween(Window.unboundedPreceding, -1))
-    totals = totals.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                           F.col(bucket).alias("_k_bucket"),
-                           F.coalesce(F.sum("_n").over(wk), F.lit(0)).alias("_before"))
-    cond = reduce(lambda a, b: a & b,
-                  [local[k].eqNullSafe(totals[f"_k_{k}"]) for k in keys]
-                  + [local[bucket] == totals["_k_bucket"]])
-    j = local.join(totals, cond, "left")
-    return j.select(*df.columns, (F.col("_before") + F.col("_local")).alias(out))
-
-
 def default_partitions(df: DataFrame) -> int:
     spark = df.sparkSession
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")),
@@ -139,3 +118,45 @@ def exact_group_median(values: DataFrame, key: str, x: str, out: str) -> DataFra
         key, "n", F.when(hit1, F.col(x)).alias("_a"), F.when(hit2, F.col(x)).alias("_b"))
     return picked.groupBy(key).agg(F.first("n").alias("n"),
                                    ((F.max("_a") + F.max("_b")) / 2).alias(out))
+
+
+def with_segment_ids(df: DataFrame, keys: list[str], order: list[str], bucket: str,
+                     values: list[str], breaks, out: str = "segment") -> DataFrame:
+    """Number maximal segments per key along ``order`` (1, 2, ...).
+
+    ``breaks(prev, cur)`` gets two dicts of columns (the previous and the
+    current row's ``values``) and says whether the current row starts a new
+    segment; a key's first row always does. One window pass per
+    (key, bucket) numbers breaks locally; a per-bucket summary, small and
+    ordered by bucket, decides whether each bucket's first row breaks from
+    the previous bucket and how many segments came before.
+    """
+    wb = Window.partitionBy(*keys, bucket).orderBy(*order)
+    cum = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.row_number().over(wb) == 1
+    prev = {v: F.lag(v).over(wb) for v in values}
+    cur = {v: F.col(v) for v in values}
+    local = df.select("*", first.alias("_first"),
+                      F.when(first, F.lit(0)).otherwise(breaks(prev, cur).cast("int")).alias("_brk"))
+    local = local.withColumn("_cum", F.sum("_brk").over(cum))
+    fields = ([F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
+              + [F.col(v).alias(f"_v_{v}") for v in values])
+    summary = local.groupBy(*keys, bucket).agg(
+        F.min(F.struct(*fields)).alias("_head"), F.max(F.struct(*fields)).alias("_tail"),
+        F.sum("_brk").alias("_n"))
+    wk = Window.partitionBy(*keys).orderBy(bucket)
+    prev_tail = F.lag("_tail").over(wk)
+    head_brk = F.when(prev_tail.isNull(), F.lit(1)).otherwise(
+        breaks({v: prev_tail[f"_v_{v}"] for v in values},
+               {v: F.col("_head")[f"_v_{v}"] for v in values}).cast("int"))
+    summary = summary.select(*keys, bucket, head_brk.alias("_hb"), "_n")
+    before = wk.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col(bucket).alias("_k_bucket"), "_hb",
+        F.coalesce(F.sum(F.col("_hb") + F.col("_n")).over(before), F.lit(0)).alias("_off"))
+    cond = reduce(lambda a, b: a & b,
+                  [local[k].eqNullSafe(summary[f"_k_{k}"]) for k in keys]
+                  + [local[bucket] == summary["_k_bucket"]])
+    j = local.join(summary, cond, "left")
+    return j.select(*df.columns,
+                    (F.col("_off") + F.col("_hb") + F.col("_cum")).cast("bigint").alias(out))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citysense.session import table_path, use_utc
 from citysense.sources.registry import read_node_registry, read_sensor_registry
@@ -14,11 +15,13 @@ def spread(df: DataFrame) -> DataFrame:
 
     Large inputs already arrive in many splits and are returned unchanged;
     a small file read as one or two splits would otherwise leave most cores
-    idle during CPU-heavy decoding.
+    idle during CPU-heavy decoding. Rows are placed by a hash of their
+    content, which a retried task reproduces exactly (unlike round-robin,
+    which needs a sort of every row to be retry-safe).
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        return df.repartition(slots, F.xxhash64(*df.columns))
     return df
 
 
