@@ -1,5 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, over the
-input tables registered as views under their names."""
+input tables registered as views under their names.
+
+Queries over the readings topic start with ``WITH {wire}``: the shared
+decoding CTEs of ``wire_fields.sql`` (``wire`` with typed fields and
+``facts`` with the enriched rows) are put in that place."""
 
 from pathlib import Path
 
@@ -7,5 +11,8 @@ _HERE = Path(__file__).parent
 
 
 def reference_sql(name: str) -> str:
-    """Text of ``<name>.sql`` in this folder."""
-    return (_HERE / f"{name}.sql").read_text()
+    """Text of ``<name>.sql`` in this folder, with the shared CTEs in place."""
+    text = (_HERE / f"{name}.sql").read_text()
+    if "{wire}" in text:
+        text = text.replace("{wire}", (_HERE / "wire_fields.sql").read_text().strip())
+    return text
