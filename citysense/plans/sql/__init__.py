@@ -1,9 +1,10 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, over the
 input tables registered as views under their names.
 
-Queries over the readings topic start with ``WITH {wire}``: the shared
-decoding CTEs of ``wire_fields.sql`` (``wire`` with typed fields and
-``facts`` with the enriched rows) are put in that place."""
+A ``{name}`` placeholder stands for the shared CTEs of ``name.sql``:
+``{wire}`` (``wire_fields.sql``: ``wire`` with typed message fields and
+``facts`` with the enriched rows) and ``{digest_facts}`` (the digest's
+published readings as observation rows)."""
 
 from pathlib import Path
 
@@ -13,6 +14,7 @@ _HERE = Path(__file__).parent
 def reference_sql(name: str) -> str:
     """Text of ``<name>.sql`` in this folder, with the shared CTEs in place."""
     text = (_HERE / f"{name}.sql").read_text()
-    if "{wire}" in text:
-        text = text.replace("{wire}", (_HERE / "wire_fields.sql").read_text().strip())
+    for shared, file in (("{wire}", "wire_fields.sql"), ("{digest_facts}", "digest_facts.sql")):
+        if shared in text:
+            text = text.replace(shared, (_HERE / file).read_text().strip())
     return text
