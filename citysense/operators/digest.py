@@ -74,7 +74,8 @@ def resolved_intervals(periods: DataFrame) -> DataFrame:
     cover = elem.join(periods, "node_id").where(
         (F.col("p_start") <= F.col("b")) & (F.col("p_end") >= F.col("b_next")))
     pick = Window.partitionBy("node_id", "b").orderBy(F.col("p_start").desc(),
-                                                      F.col("vsn").asc_nulls_first())
+                                                      F.col("vsn").asc_nulls_first(),
+                                                      F.col("p_end").asc())
     return (cover.withColumn("r", F.row_number().over(pick)).where(F.col("r") == 1)
             .select("node_id", F.col("b").alias("i_start"), F.col("b_next").alias("i_end"),
                     "vsn"))

@@ -22,10 +22,13 @@ class DimensionLoadError(ValueError):
 
 def node_rows_from_digest(raw_nodes: DataFrame) -> DataFrame:
     """One candidate row per node id: the earliest installation, ties to the
-    smallest VSN, then address; unparsable starts sort last."""
+    smallest VSN, then address; unparsable starts sort last. The remaining
+    columns break any further tie, so the choice never depends on row order."""
     w = Window.partitionBy("node_id").orderBy(
         parse_digest_time(F.col("start_timestamp")).asc_nulls_last(),
-        F.col("vsn").asc_nulls_first(), F.col("address").asc_nulls_first())
+        *[F.col(c).asc_nulls_first() for c in
+          ("vsn", "address", "lat", "lon", "description", "start_timestamp", "end_timestamp",
+           "project_id")])
     first = (raw_nodes.where(F.col("node_id").isNotNull())
              .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1))
     return first.select(
