@@ -93,5 +93,11 @@ def approx_pm_quantiles_by_area(spark: SparkSession, tables_dir: str) -> DataFra
     return R.pm_quantiles_by_area(enriched_rows(spark, tables_dir))
 
 
+def cell_hourly_pm25_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly PM2.5 air-quality index and category per 0.01 degree cell."""
+    from citysense.operators.air_index import cell_hourly_pm25_index as index
+    return index(R.cell_hourly(enriched_rows(spark, tables_dir)))
+
+
 def pm25_forecast_next_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.pm25_forecast(enriched_rows(spark, tables_dir))

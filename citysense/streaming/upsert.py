@@ -6,7 +6,8 @@ keeps the larger value (NULL smallest) and adds to the count of rows at that
 ts. The state after batch ``b`` is written as version ``b`` from the latest
 earlier version, so replaying a batch rewrites the same version and the
 result does not depend on arrival order. The table has one row per node and
-sensor, so rewriting it per batch stays small.
+sensor, so rewriting it per batch stays small; old versions are left for a
+retention job to drop.
 """
 
 from __future__ import annotations
@@ -43,7 +44,18 @@ def merge_latest(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _version(spark: SparkSession, table: str, below: int) -> DataFrame:
-    """Stored state: the latest version written before batch ``below``."""
+    """Stored state: the version written by the batch before ``below``.
+
+    Every batch writes a version, so the previous one is read by its path
+    without listing the table; only the first batch after a restart with a
+    gap in batch ids falls back to finding the latest earlier version.
+    """
+    cols = [c.split(" ")[0] for c in SERVING_SCHEMA.split(", ")]
+    try:
+        return (spark.read.option("basePath", table).parquet(f"{table}/version={below - 1}")
+                .select(*cols))
+    except AnalysisException:
+        pass
     try:
         versions = spark.read.parquet(table).select("version").where(F.col("version") < below)
         last = versions.agg(F.max("version")).first()[0]
@@ -51,8 +63,7 @@ def _version(spark: SparkSession, table: str, below: int) -> DataFrame:
         last = None
     if last is None:
         return spark.createDataFrame([], SERVING_SCHEMA)
-    return (spark.read.parquet(table).where(F.col("version") == last)
-            .select(*[c.split(" ")[0] for c in SERVING_SCHEMA.split(", ")]))
+    return spark.read.parquet(table).where(F.col("version") == last).select(*cols)
 
 
 def upsert_writer(table: str):

@@ -274,3 +274,35 @@ def test_forecast_uses_only_past_hours(spark, odd, facts):
         assert r.forecast_pm25 is not None
         if r.actual_next is not None:
             assert r.abs_error == pytest.approx(abs(r.forecast_pm25 - r.actual_next))
+
+
+@pytest.mark.parametrize("conc,aqi,cat", [(0.0, 0, "Good"), (9.0, 50, "Good"),
+                                          (9.1, 51, "Moderate"), (12.0, 56, "Moderate"),
+                                          (35.4, 100, "Moderate"), (35.5, 101, "Unhealthy for Sensitive Groups"),
+                                          (55.5, 151, "Unhealthy"), (150.0, 225, "Very Unhealthy"),
+                                          (325.4, 500, "Hazardous"), (400.0, 500, "Hazardous"),
+                                          (-1.0, None, None)])
+def test_pm25_index_bands(spark, conc, aqi, cat):
+    from pyspark.sql import functions as F
+    from citysense.operators.air_index import pm25_index
+    df = spark.createDataFrame([(conc,)], "c double")
+    i, c = pm25_index(F.col("c"))
+    assert tuple(df.select(i, c).first()) == (aqi, cat)
+
+
+def test_cell_index_uses_truncated_hourly_means(spark, odd, facts):
+    from decimal import ROUND_FLOOR
+    from citysense.operators.air_index import PM25_BANDS
+    g = collections.defaultdict(list)
+    for f in facts:
+        if (f["sensor_path"] == "alphasense.opc_n2.pm2_5" and f["lat"] is not None
+                and f["lon"] is not None and f["value_hrf"] is not None):
+            g[(f["lat"], f["lon"], f["ts"] // 3600 * 3600)].append(f["value_hrf"])
+    got = {(r.lat, r.lon, r.hour_start): r for r in R.cell_hourly_pm25_index(spark, odd).collect()}
+    assert set(got) == set(g)
+    for k, vs in g.items():
+        c = float(Decimal(repr(sum(vs) / len(vs))).quantize(Decimal("0.1"), rounding=ROUND_FLOOR))
+        band = next((b for b in PM25_BANDS if c <= b[1]), None)
+        want = 500 if band is None else int(Decimal((band[3] - band[2]) / (band[1] - band[0]) * (c - band[0]) + band[2]).quantize(Decimal("1"), rounding="ROUND_HALF_UP"))
+        assert got[k].pm25_truncated == pytest.approx(c)
+        assert got[k].aqi == want
