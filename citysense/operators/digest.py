@@ -81,6 +81,25 @@ def resolved_intervals(periods: DataFrame) -> DataFrame:
                     "vsn"))
 
 
+def listed_nodes(nodes: DataFrame, project: str) -> DataFrame:
+    """Node ids the project's node list names (the publishing whitelist)."""
+    return (nodes.where((F.col("project_id") == project) & F.col("node_id").isNotNull())
+            .select("node_id").distinct())
+
+
+def join_whitelist(readings: DataFrame, nodes: DataFrame, project: str) -> DataFrame:
+    """Readings whose node is on the project's list (semi join, no copies)."""
+    return readings.join(broadcast_if_small(listed_nodes(nodes, project)), "node_id", "left_semi")
+
+
+def join_commissioning_period(readings: DataFrame, nodes: DataFrame, project: str,
+                              time_col: str = "t") -> DataFrame:
+    """Readings taken while some row of their node was installed, with the
+    VSN that applies at that time (``nodes`` typed, see ``typed_nodes``)."""
+    iv = resolved_intervals(node_periods(nodes, project))
+    return attach_period(readings, iv, time_col).where(F.col("vsn").isNotNull())
+
+
 def attach_period(readings: DataFrame, intervals: DataFrame, time_col: str = "t") -> DataFrame:
     """Left-join each reading to the one interval that covers its time."""
     iv = broadcast_if_small(intervals.withColumnRenamed("node_id", "iv_node"))
@@ -92,11 +111,7 @@ def attach_period(readings: DataFrame, intervals: DataFrame, time_col: str = "t"
 def published_readings(raw: DataFrame, nodes: DataFrame, project: str) -> DataFrame:
     """Readings that meet the publishing rules, with the VSN that applies."""
     r = raw.withColumn("t", parse_digest_time(F.col("timestamp"))).where(F.col("t").isNotNull())
-    iv = resolved_intervals(node_periods(nodes, project))
-    ivb = broadcast_if_small(iv.withColumnRenamed("node_id", "iv_node"))
-    cond = ((r["node_id"] == ivb["iv_node"]) & (F.col("t") >= ivb["i_start"])
-            & (F.col("t") < ivb["i_end"]))
-    return r.join(ivb, cond, "inner").drop("iv_node", "i_start", "i_end")
+    return join_commissioning_period(join_whitelist(r, nodes, project), nodes, project)
 
 
 def backfill_readings(raw: DataFrame, nodes: DataFrame, project: str) -> DataFrame:
@@ -115,8 +130,8 @@ PUBLICATION_STATUSES = ("unparsed_time", "unlisted_node", "outside_period", "pub
 def publication_status(raw: DataFrame, nodes: DataFrame, project: str) -> DataFrame:
     """Count digest readings by the first publishing rule they fail."""
     listed = broadcast_if_small(
-        nodes.where((F.col("project_id") == project) & F.col("node_id").isNotNull())
-        .select(F.col("node_id").alias("l_node")).distinct().withColumn("listed", F.lit(True)))
+        listed_nodes(nodes, project).select(F.col("node_id").alias("l_node"))
+        .withColumn("listed", F.lit(True)))
     iv = resolved_intervals(node_periods(nodes, project))
     r = raw.select("node_id", parse_digest_time(F.col("timestamp")).alias("t"))
     r = r.join(listed, r["node_id"] == listed["l_node"], "left").drop("l_node")
