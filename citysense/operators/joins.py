@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citysense.settings import BROADCAST_MAX_ROWS
+from citysense.settings import BROADCAST_MAX_ROWS, BROADCAST_MAX_ROWS_SETTING
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast a dimension only after checking its size.
 
     Counts at most ``max_rows + 1`` rows of the (static) dimension; beyond
     the bound the plain DataFrame is returned and Spark joins with a shuffle.
+    The bound defaults to the session setting ``citysense.broadcast.maxRows``
+    or ``BROADCAST_MAX_ROWS``.
     """
+    if max_rows is None:
+        max_rows = int(dim.sparkSession.conf.get(BROADCAST_MAX_ROWS_SETTING,
+                                                 str(BROADCAST_MAX_ROWS)))
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim

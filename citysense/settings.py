@@ -28,5 +28,7 @@ OBSERVATION_COLUMNS = (
 )
 
 # Dimension tables up to this many rows are broadcast to every task; larger
-# ones are joined with a shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
+# ones are joined with a shuffle. A session can change the bound with the
+# setting below.
+BROADCAST_MAX_ROWS = 500_000
+BROADCAST_MAX_ROWS_SETTING = "citysense.broadcast.maxRows"
