@@ -236,3 +236,13 @@ def test_sensor_batch_violations(spark, odd):
         if k in stored:
             exp[(k, "already_stored")] = n
     assert out == exp
+
+
+def test_node_insert_twice_adds_nothing(spark, odd):
+    from citysense.operators.dimensions import absent_rows, node_rows_from_digest
+    stored = spark.read.parquet(f"{odd}/node_registry.parquet")
+    raw = spark.read.parquet(f"{odd}/digest_nodes.parquet")
+    added = absent_rows(node_rows_from_digest(raw), stored, "node_id")
+    after = stored.unionByName(added)
+    assert absent_rows(node_rows_from_digest(raw), after, "node_id").count() == 0
+    assert after.count() == after.select("node_id").distinct().count()
