@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from citysense.settings import BROADCAST_MAX_ROWS, BROADCAST_MAX_ROWS_SETTING
 
 
+def is_small(dim: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``dim`` has at most the broadcast bound of rows."""
+    if max_rows is None:
+        max_rows = int(dim.sparkSession.conf.get(BROADCAST_MAX_ROWS_SETTING,
+                                                 str(BROADCAST_MAX_ROWS)))
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast a dimension only after checking its size.
 
@@ -16,8 +24,4 @@ def broadcast_if_small(dim: DataFrame, max_rows: int | None = None) -> DataFrame
     The bound defaults to the session setting ``citysense.broadcast.maxRows``
     or ``BROADCAST_MAX_ROWS``.
     """
-    if max_rows is None:
-        max_rows = int(dim.sparkSession.conf.get(BROADCAST_MAX_ROWS_SETTING,
-                                                 str(BROADCAST_MAX_ROWS)))
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    return F.broadcast(dim) if is_small(dim, max_rows) else dim

@@ -61,30 +61,36 @@ def default_partitions(df: DataFrame) -> int:
 
 
 def with_global_position(df: DataFrame, order: list[Column], out: str = "seq",
-                         num_partitions: int | None = None) -> DataFrame:
+                         num_partitions: int | None = None, slice_rows: int = 100_000) -> DataFrame:
     """Add the 1-based position of each row in the total ``order``.
 
     Rows equal in every ordering column must be interchangeable (exact
-    repeats); they take consecutive positions.
+    repeats); they take consecutive positions. Copies are counted first
+    (combined inside each task), distinct rows are ranked by weight over
+    range partitions, and each row's positions are expanded in slices of at
+    most ``slice_rows``, so a row repeated a huge number of times is spread
+    over many tasks. Partitions come out in global order, each sorted.
     """
-    n = num_partitions or default_partitions(df)
     cols = df.columns
-    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    tagged = cut_lineage(tagged)
-    pid = F.shiftright(F.col("_mid"), 33)
-    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    counts = tagged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_c").over(w), F.lit(0)).alias("_off"))
-    j = tagged.join(F.broadcast(offsets), pid == F.col("_pid"))
-    return j.select((F.col("_off") + local + 1).alias(out), *cols)
-
-
-def with_cumulative_weight(df: DataFrame, order: list[str], weight: str,
+    n = num_partitions or default_partitions(df)
+    weighted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_w"))
+    ranked = with_cumulative_weight(weighted, order, "_w", "_cum", n)
+    first = F.col("_cum") - F.col("_w") + 1
+    slices = ranked.select(*cols, first.alias("_first"), F.col("_cum"),
+                           F.explode(F.sequence(F.lit(0), F.floor((F.col("_w") - 1) / slice_rows)
+                                                .cast("bigint"))).alias("_k"))
+    slices = slices.select(*cols, (F.col("_first") + F.col("_k") * slice_rows).alias("_lo"),
+                           F.least(F.col("_first") + (F.col("_k") + 1) * slice_rows - 1,
+                                   F.col("_cum")).alias("_hi"))
+    spread = slices.repartitionByRange(n, "_lo").sortWithinPartitions("_lo")
+    return spread.select(F.explode(F.sequence("_lo", "_hi")).alias(out), *cols)
+
+
+def with_cumulative_weight(df: DataFrame, order: list, weight: str,
                            out: str = "cum", num_partitions: int | None = None) -> DataFrame:
     """Add the running total of ``weight`` over the global ``order``
-    (inclusive of the row). Order columns must identify a row."""
+    (inclusive of the row). Order columns (names or sort expressions) must
+    identify a row."""
     n = num_partitions or default_partitions(df)
     tagged = cut_lineage(df.repartitionByRange(n, *order)
                          .withColumn("_pid", F.spark_partition_id()))

@@ -16,12 +16,13 @@ def spread(df: DataFrame) -> DataFrame:
     Large inputs already arrive in many splits and are returned unchanged;
     a small file read as one or two splits would otherwise leave most cores
     idle during CPU-heavy decoding. Rows are placed by a hash of their
-    content, which a retried task reproduces exactly (unlike round-robin,
-    which needs a sort of every row to be retry-safe).
+    position in the scan: a retried scan task reads the same rows in the
+    same order, so placement repeats exactly (round-robin would need a sort
+    of every row for that), and copies of one row still spread out.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots, F.xxhash64(*df.columns))
+        return df.repartition(slots, F.monotonically_increasing_id())
     return df
 
 

@@ -246,3 +246,20 @@ def test_node_insert_twice_adds_nothing(spark, odd):
     after = stored.unionByName(added)
     assert absent_rows(node_rows_from_digest(raw), after, "node_id").count() == 0
     assert after.count() == after.select("node_id").distinct().count()
+
+
+def test_global_position_slices_a_heavily_repeated_row(spark):
+    from pyspark.sql import functions as F
+    from citysense.operators.sequence import with_global_position
+    # Rows made up for the test: one value repeated 25 times among singletons.
+    data = [("b",)] * 25 + [("a",), ("c",), (None,), ("d",)]
+    df = spark.createDataFrame(data, "x string")
+    out = with_global_position(df, [F.col("x").asc_nulls_first()], "seq", num_partitions=4,
+                               slice_rows=4)
+    rows = out.collect()
+    assert sorted(r.seq for r in rows) == list(range(1, 30))
+    by_seq = {r.seq: r.x for r in rows}
+    assert [by_seq[i] for i in range(1, 30)] == [None, "a"] + ["b"] * 25 + ["c", "d"]
+    parts = out.rdd.glom().map(lambda p: [r.seq for r in p]).collect()
+    flat = [s for p in parts for s in p]
+    assert flat == sorted(flat)
