@@ -18,8 +18,11 @@ _WIRE_TEXT_SCHEMA = "ts string, node_id string, sensor_path string, value_hrf st
 
 # An optional minus sign followed by digits: the only accepted `ts` text.
 _INTEGER_TEXT = r"^-?[0-9]+$"
-# A plain decimal number with optional exponent; no hex, suffixes or spaces.
+# A JSON-style decimal number with optional exponent; no hex, suffixes or spaces.
 _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal number: sign, digits and a point only. Archive board ids
+# such as 0000182261E1 look like exponent notation and must stay text.
+_PLAIN_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
 def decode_payload(value: Column) -> Column:
@@ -73,9 +76,15 @@ def float_from_text(text: Column) -> Column:
     return F.when(~F.isnan(f) & (F.abs(f) != F.lit(float("inf"))), f)
 
 
-def double_from_text(text: Column) -> Column:
-    """Nearest double of a plain decimal number, else NULL."""
-    d = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
+def plain_float_from_text(text: Column) -> Column:
+    """Nearest 32-bit float of a plain decimal number (no exponent), else NULL."""
+    f = F.when(text.rlike(_PLAIN_DECIMAL_TEXT), text.try_cast("float"))
+    return F.when(~F.isnan(f) & (F.abs(f) != F.lit(float("inf"))), f)
+
+
+def plain_double_from_text(text: Column) -> Column:
+    """Nearest double of a plain decimal number (no exponent), else NULL."""
+    d = F.when(text.rlike(_PLAIN_DECIMAL_TEXT), text.try_cast("double"))
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citysense.functions.time import parse_digest_time
-from citysense.functions.wire import float_from_text
+from citysense.functions.wire import plain_double_from_text, plain_float_from_text
 from citysense.operators.joins import broadcast_if_small
 from citysense.settings import CHUNK_WIDTH, DIGEST_MISSING
 
@@ -27,9 +27,9 @@ def sensor_path_of(subsystem: F.Column, sensor: F.Column, parameter: F.Column) -
 
 
 def reading_value(value_hrf: F.Column, parameter: F.Column, as_float: bool = True) -> F.Column:
-    """Numeric value of a digest reading; NULL for NA and board ids."""
-    from citysense.functions.wire import double_from_text
-    conv = float_from_text(value_hrf) if as_float else double_from_text(value_hrf)
+    """Numeric value of a digest reading: a plain decimal number (32-bit or
+    double); NULL for NA, for board ids and for any other text."""
+    conv = plain_float_from_text(value_hrf) if as_float else plain_double_from_text(value_hrf)
     return F.when((value_hrf != DIGEST_MISSING) & ~F.coalesce(parameter == "id", F.lit(False)),
                   conv)
 

@@ -19,7 +19,7 @@ digest_nodes_typed AS (
   SELECT CAST(epoch(t) AS BIGINT) AS ts, pick AS node_id,
          subsystem || '.' || sensor || '.' || "parameter" AS sensor_path,
          CASE WHEN value_hrf <> 'NA' AND coalesce("parameter", '') <> 'id'
-                   AND regexp_full_match(value_hrf, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                   AND regexp_full_match(value_hrf, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
                    AND isfinite(TRY_CAST(value_hrf AS FLOAT))
               THEN TRY_CAST(value_hrf AS FLOAT) END AS value_hrf
   FROM digest_cover WHERE k = 1

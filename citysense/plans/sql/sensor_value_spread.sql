@@ -4,7 +4,7 @@ WITH v AS (
          CAST(value_hrf AS DOUBLE) AS x
   FROM digest_readings
   WHERE value_hrf <> 'NA' AND coalesce("parameter", '') <> 'id'
-    AND regexp_full_match(value_hrf, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND regexp_full_match(value_hrf, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
     AND subsystem IS NOT NULL AND sensor IS NOT NULL AND "parameter" IS NOT NULL
 ), m AS (
   SELECT sensor_path, count(*) AS n, median(x) AS median FROM v GROUP BY sensor_path

@@ -10,6 +10,8 @@ from tables import approx_bag, rows
 from citysense.plans import digest as G
 
 UTC = dt.timezone.utc
+# Plain decimal text: sign, digits and a point; board ids like 0000182261E1 stay text.
+PLAIN = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
 
 
 def parse_t(s):
@@ -100,7 +102,7 @@ def test_publication_audit_and_backfill(spark, odd, readings, dnodes):
         if not brute.air_quality(path):
             continue
         val = None
-        if r["value_hrf"] != "NA" and r["parameter"] != "id" and brute.DECIMAL.match(r["value_hrf"]):
+        if r["value_hrf"] != "NA" and r["parameter"] != "id" and PLAIN.match(r["value_hrf"]):
             import numpy as np
             from decimal import Decimal
             x = np.float32(Decimal(r["value_hrf"]))
@@ -196,7 +198,7 @@ def test_robust_outlier_summary(spark, odd, readings):
         parts = (r["subsystem"], r["sensor"], r["parameter"])
         if None in parts or r["value_hrf"] == "NA" or r["parameter"] == "id":
             continue
-        if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", r["value_hrf"]):
+        if not PLAIN.fullmatch(r["value_hrf"]):
             continue
         per[".".join(parts)].append(float(r["value_hrf"]))
     exp = []
@@ -263,3 +265,16 @@ def test_global_position_slices_a_heavily_repeated_row(spark):
     parts = out.rdd.glom().map(lambda p: [r.seq for r in p]).collect()
     flat = [s for p in parts for s in p]
     assert flat == sorted(flat)
+
+
+def test_board_ids_never_become_numbers(spark):
+    from citysense.operators.digest import typed_readings
+    # Readings made up for the test: board ids under odd parameter spellings.
+    rows = [("2026/01/05 00:00:00", "n", "chemsense", "board", "Concentration", "x", "0000182261E1"),
+            ("2026/01/05 00:00:00", "n", "metsense", "board", "", "x", "0000192875E5"),
+            ("2026/01/05 00:00:00", "n", "metsense", "board", "id", "x", "000018141E10"),
+            ("2026/01/05 00:00:00", "n", "metsense", "thx20", "temperature", "x", "-1.50"),
+            ("2026/01/05 00:00:00", "n", "metsense", "thx20", "temperature", "x", "NA")]
+    df = spark.createDataFrame(rows, "timestamp string, node_id string, subsystem string, sensor string, "
+                                     "parameter string, value_raw string, value_hrf string")
+    assert [r.value for r in typed_readings(df).collect()] == [None, None, None, -1.5, None]
