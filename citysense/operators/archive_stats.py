@@ -9,8 +9,9 @@ from citysense.functions.time import parse_digest_time
 from citysense.operators.digest import reading_value, sensor_path_of
 from citysense.operators.joins import broadcast_if_small
 from citysense.operators.sequence import (
-    exact_group_median, with_global_position, with_segment_ids,
+    weighted_group_median, with_global_position, with_segment_ids,
 )
+from citysense.session import cut_lineage
 
 # Ordered work is split per key and hour; hours are stitched together through
 # a per-hour summary, so even a very busy node-day spreads over many tasks.
@@ -73,19 +74,28 @@ def stuck_runs(raw: DataFrame, min_length: int = 10) -> DataFrame:
 
 
 def robust_spread(raw: DataFrame, k: float = 5.0) -> DataFrame:
-    """Exact median, median absolute deviation and outlier count per path."""
+    """Exact median, median absolute deviation and outlier count per path.
+
+    The archive is read once: every statistic here is a function of how
+    often each value occurs per path, so the raw rows are reduced to
+    (path, value, count) first (combined inside each task) and kept in the
+    shared checkpoint folder for the three passes that follow.
+    """
     vals = (raw.select(sensor_path_of(F.col("subsystem"), F.col("sensor"), F.col("parameter"))
                        .alias("sensor_path"),
                        reading_value(F.col("value_hrf"), F.col("parameter"), as_float=False)
                        .alias("x"))
             .where(F.col("sensor_path").isNotNull() & F.col("x").isNotNull()))
-    med = exact_group_median(vals, "sensor_path", "x", "median")
-    dev = (vals.join(broadcast_if_small(med.select("sensor_path", "median")), "sensor_path")
-           .select("sensor_path", "x", F.abs(F.col("x") - F.col("median")).alias("d")))
-    mad = exact_group_median(dev, "sensor_path", "d", "mad").select("sensor_path", "mad")
+    counts = cut_lineage(vals.groupBy("sensor_path", "x").agg(F.count(F.lit(1)).alias("w")))
+    med = weighted_group_median(counts, "sensor_path", "x", "w", "median")
+    dev = (counts.join(broadcast_if_small(med.select("sensor_path", "median")), "sensor_path")
+           .select("sensor_path", F.abs(F.col("x") - F.col("median")).alias("d"), "w")
+           .groupBy("sensor_path", "d").agg(F.sum("w").alias("w")))
+    mad = weighted_group_median(dev, "sensor_path", "d", "w", "mad").select("sensor_path", "mad")
     out = (dev.join(broadcast_if_small(mad), "sensor_path")
            .groupBy("sensor_path")
-           .agg(F.count(F.when(F.col("d") > F.lit(k) * F.col("mad"), 1)).alias("n_outliers")))
+           .agg(F.sum(F.when(F.col("d") > F.lit(k) * F.col("mad"), F.col("w")).otherwise(0))
+                .alias("n_outliers")))
     return (med.join(mad, "sensor_path").join(out, "sensor_path")
             .select("sensor_path", F.col("n").cast("bigint").alias("n"), "median", "mad",
-                    "n_outliers"))
+                    F.col("n_outliers").cast("bigint").alias("n_outliers")))

@@ -23,10 +23,6 @@ from citysense.operators.joins import broadcast_if_small
 from citysense.session import cut_lineage
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def with_previous(df: DataFrame, keys: list[str], order: list[str], bucket: str,
                   values: list[str]) -> DataFrame:
     """Add ``prev_<v>`` for each value column: the previous row's value per key
@@ -105,12 +101,14 @@ def with_cumulative_weight(df: DataFrame, order: list, weight: str,
     return j.select(*df.columns, (F.col("_off") + F.col("_local")).alias(out))
 
 
-def exact_group_median(values: DataFrame, key: str, x: str, out: str) -> DataFrame:
-    """Exact median of ``x`` per ``key`` (mean of the two middle values when
-    the count is even), from a global weighted rank; no group is gathered
-    into one task. Returns ``key, n, out``."""
-    pa = values.groupBy(key, x).agg(F.count(F.lit(1)).alias("_w"))
-    ranked = with_cumulative_weight(pa, [key, x], "_w", "_cum")
+def weighted_group_median(weighted: DataFrame, key: str, x: str, weight: str,
+                          out: str) -> DataFrame:
+    """Exact median of ``x`` per ``key`` where each row stands for ``weight``
+    copies (mean of the two middle values when the count is even), from a
+    global weighted rank; no group is gathered into one task.
+    Returns ``key, n, out``."""
+    ranked = with_cumulative_weight(weighted.select(key, x, F.col(weight).alias("_w")),
+                                    [key, x], "_w", "_cum")
     base = ranked.groupBy(key).agg(F.min(F.col("_cum") - F.col("_w")).alias("_base"),
                                    F.sum("_w").alias("n"))
     r = ranked.join(broadcast_if_small(base), key)
@@ -126,6 +124,13 @@ def exact_group_median(values: DataFrame, key: str, x: str, out: str) -> DataFra
                                    ((F.max("_a") + F.max("_b")) / 2).alias(out))
 
 
+def exact_group_median(values: DataFrame, key: str, x: str, out: str) -> DataFrame:
+    """Exact median of ``x`` per ``key`` over raw rows; copies of a value are
+    counted first. Returns ``key, n, out``."""
+    pa = values.groupBy(key, x).agg(F.count(F.lit(1)).alias("_n"))
+    return weighted_group_median(pa, key, x, "_n", out)
+
+
 def with_segment_ids(df: DataFrame, keys: list[str], order: list[str], bucket: str,
                      values: list[str], breaks, out: str = "segment") -> DataFrame:
     """Number maximal segments per key along ``order`` (1, 2, ...).
