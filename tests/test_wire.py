@@ -64,7 +64,7 @@ def test_round_reading_uses_32_bit_value(spark, x, expected):
     assert df.select(round_reading(F.col("v"))).first()[0] == expected
 
 
-# Golden case: twelve hand-made messages (line 11 cut short on purpose).
+# Golden case: twelve messages made up for the test (line 11 cut short on purpose).
 GOLDEN = [
     b'{"ts":1569931200,"node_id":"004","sensor_path":"chemsense.co.concentration","value_hrf":0.456}',
     b'{"ts":1569931201,"node_id":"00D","sensor_path":"alphasense.opc_n2.pm2_5","value_hrf":2.675}',
