@@ -25,11 +25,24 @@ _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _PLAIN_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
+# A bare NaN value outside any string: after ':', '[' or ',', followed by an even
+# number of double quotes up to the end of the text.
+_BARE_NAN = (r'([:\[,]\s*)NaN(?=\s*[,}\]])'
+             r'(?=(?:[^"\\]|\\.)*(?:"(?:[^"\\]|\\.)*"(?:[^"\\]|\\.)*)*$)')
+
+
 def decode_payload(value: Column) -> Column:
     """Message bytes as text; invalid UTF-8 sequences become U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))
 
 
+def json_ready(text: Column) -> Column:
+    """Payload text for parsing: a bare ``NaN`` value becomes the string
+    ``"NaN"``, so every JSON reader takes the document and the field's text
+    is ``NaN``. Only payloads that contain ``NaN`` at all pay for the pattern."""
+    return F.when(text.contains("NaN"), F.regexp_replace(text, _BARE_NAN, '$1"NaN"')).otherwise(text)
+
+
 def _key_repeated(text: Column, key: str) -> Column:
     """True when the quoted key occurs at least twice in the text."""
     token = f'"{key}"'

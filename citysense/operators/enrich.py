@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from citysense.functions.wire import (
     WIRE_FIELDS, air_quality_filter, decode_payload, first_occurrence, float_from_text,
-    key_repeated, parse_wire_json, round_coordinate, round_reading, ts_from_text,
+    json_ready, key_repeated, parse_wire_json, round_coordinate, round_reading, ts_from_text,
 )
 from citysense.operators.joins import broadcast_if_small
 from citysense.settings import AIR_QUALITY_PATTERNS, OBSERVATION_COLUMNS
@@ -32,9 +32,10 @@ def decode_messages(messages: DataFrame, keep: tuple = ("partition", "offset"),
     """
     keep = tuple(keep)
     text = messages.select(*keep, decode_payload(F.col("value")).alias("_text"))
-    parsed = text.select(*keep, "_text", parse_wire_json(F.col("_text")).alias("_j"),
-                         key_repeated(F.col("_text")).alias("_dup"))
-    fields = [first_occurrence(F.col("_text"), F.col("_j"), F.col("_dup"), k) for k in WIRE_FIELDS]
+    ready = text.select(*keep, "_text", json_ready(F.col("_text")).alias("_jt"))
+    parsed = ready.select(*keep, "_text", "_jt", parse_wire_json(F.col("_jt")).alias("_j"),
+                          key_repeated(F.col("_jt")).alias("_dup"))
+    fields = [first_occurrence(F.col("_jt"), F.col("_j"), F.col("_dup"), k) for k in WIRE_FIELDS]
     row = F.struct(*[F.col(c) for c in keep],
                    *([F.col("_text").alias("payload")] if payload else []),
                    fields[0].alias("ts_text"), fields[1].alias("node_id"),
