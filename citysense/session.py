@@ -17,14 +17,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job scratch tables.
 
     Uses the cluster's ``spark.checkpoint.dir`` (or the SparkContext's
-    checkpoint folder). Only when neither is set, as in a local session,
-    does it create a private folder and register it.
+    checkpoint folder). When neither is set, a local session gets a private
+    folder; on a cluster that would scatter files over the executors' own
+    disks, so there it is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             root = tempfile.mkdtemp(prefix="citysense-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
