@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citysense.llm import pii, secret_scan, sharding, spans
+from citysense.llm import near_duplicates, pieces, pii, secret_scan, sharding, spans
 from citysense.session import scratch_path, table_path
 
 
+#: Texts that reach a Python worker at once; long ones would otherwise add up.
+TEXTS_PER_BATCH = 1000
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -40,3 +47,20 @@ def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 8, seed:
     return placed.select(
         "doc_id", sharding.text_bytes().alias("size"), F.crc32(F.coalesce(F.col("text"), F.lit(""))).alias("text_crc32"),
         F.lit("key").alias("law"), "shard", "slot", sharding.shard_of(F.col("doc_id"), shards + 1, seed).alias("grown_shard"))
+
+
+def piece_model(folder: str | None = None) -> str:
+    """The SentencePiece model in a folder of tokenizer files (default: $TOKENIZER_DIR)."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encode_documents(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Token counts and digests of every document's piece ids and of the text decoded from them."""
+    docs = read_table(spark, tables_dir, "documents")
+    return docs.select("doc_id", pieces.encode_pieces(F.col("text"), model_path or piece_model()).alias("e")).select(
+        "doc_id", F.col("e.n_ids").alias("n_tokens"), F.sha2("e.ids", 256).alias("ids_sha256"), F.sha2("e.decoded", 256).alias("decoded_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shingle count and group of near duplicates of every document."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
