@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citysense.llm import near_duplicates, pieces, pii, secret_scan, sharding, spans
+from citysense.llm import near_duplicates, pieces, pii, quality, secret_scan, sharding, spans, toxicity
 from citysense.session import scratch_path, table_path
 
 
@@ -64,3 +64,24 @@ def encode_documents(spark: SparkSession, tables_dir: str, model_path: str | Non
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shingle count and group of near duplicates of every document."""
     return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def key_remainder(key: str, parts: int) -> Column:
+    """A fixed part of the rows by the CRC-32 of the key's decimal text, for held-out scoring."""
+    return F.pmod(F.crc32(F.col(key).cast("string")), F.lit(parts))
+
+
+def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document by models fitted without the held-out fifth of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(key_remainder("doc_id", 5) != 0).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score_toxicity(docs, toxicity.fit(docs, labels), out="score")
+    return scored.select("doc_id", (key_remainder("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document by voters that exclude the held-out quarter of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(key_remainder("doc_id", 4) != 2).select("doc_id", F.col("quality").alias("label"))
+    scored = quality.score_quality(docs, quality.fit(docs, labels), out="score")
+    return scored.select("doc_id", (key_remainder("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
