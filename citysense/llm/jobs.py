@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citysense.llm import near_duplicates, pieces, pii, quality, secret_scan, sharding, spans, toxicity
+from citysense.llm import decontamination, near_duplicates, pieces, pii, quality, secret_scan, sharding, spans, toxicity
 from citysense.session import scratch_path, table_path
 
 
@@ -85,3 +85,8 @@ def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").where(key_remainder("doc_id", 4) != 2).select("doc_id", F.col("quality").alias("label"))
     scored = quality.score_quality(docs, quality.fit(docs, labels), out="score")
     return scored.select("doc_id", (key_remainder("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, one row for each document and item."""
+    return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

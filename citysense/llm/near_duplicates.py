@@ -198,3 +198,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     grown = first_of.join(joined, first_of["first"] == joined["node"], "left").select("doc_id", F.coalesce("component", "first").alias("component"))
     return index.select("doc_id", "n_shingles").join(grown.select("doc_id", "component"), "doc_id", "left").select(
         F.col("doc_id").alias(key), "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+
+
+def keep_listed(docs: DataFrame, keys: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of `docs` whose key is listed. The keys are written first, so that Spark knows
+    their size and moves the texts only if the list is too long to send to every task."""
+    path = scratch_path(docs.sparkSession, "kept-keys")
+    keys.select(key).write.parquet(path)
+    return docs.join(broadcast_if_small(docs.sparkSession.read.parquet(path)), key, "left_semi").select(docs.columns)
