@@ -38,6 +38,7 @@ NEAR_NUMERATOR, NEAR_DENOMINATOR = 9, 10
 WEIGHT = (NEAR_DENOMINATOR + NEAR_NUMERATOR) // (NEAR_DENOMINATOR - NEAR_NUMERATOR)
 #: Sizes up to each limit are cut into equally many fragments. Sets up to 9 can only be equal.
 SIZE_LIMITS = np.unique([9, *(int(9 * 1.5 ** k) for k in range(1, 60))])
+MOST_WITH_GAPS = 24
 #: Fragments for which overlaps are counted separately.
 COUNTED_FRAGMENTS = 4
 
@@ -52,7 +53,9 @@ def segment_marks(shingles: np.ndarray) -> np.ndarray:
 
     A set close to the limit of its size class is also cut as the next class is. An empty
     segment says nothing, so a set that has one adds its segments with any one shingle left
-    out: when the equal segments are all empty, some other pair of segments differs in one."""
+    out: when the equal segments are all empty, some other pair of segments differs in one. With
+    more than MOST_WITH_GAPS fragments that can't happen by chance: every difference would have
+    to hit another segment until none is left (24! / 24**24, or 5e-10)."""
     size, marks = len(shingles), []
     level = int(np.searchsorted(SIZE_LIMITS, size))
     for at in (level, level + 1) if 10 * size >= 9 * SIZE_LIMITS[level] else (level,):
@@ -65,7 +68,7 @@ def segment_marks(shingles: np.ndarray) -> np.ndarray:
         sums = np.add.reduceat(parts, cuts)
         salt = place[cuts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(at)
         marks.append(mix(sums + salt))
-        if len(cuts) < fragments:
+        if len(cuts) < fragments <= MOST_WITH_GAPS:
             lengths = np.diff(cuts, append=size)
             left_out = np.repeat(sums + salt, lengths) - parts
             marks.append(mix(left_out[np.repeat(lengths > 1, lengths)]))
@@ -180,7 +183,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     classes = filled.groupBy("set_hash").agg(F.min("doc_id").alias("first"))
     first_of = kept(filled.select("doc_id", "set_hash").join(classes, "set_hash").select("doc_id", "first"), "classes")
     groups = (
-        filled.select("doc_id", "marks").join(first_of.where("doc_id = first").select("doc_id"), "doc_id")
+        filled.select("doc_id", "marks").join(broadcast_if_small(first_of.where("doc_id = first").select("doc_id")), "doc_id")
         .select(F.explode("marks").alias("key"), F.col("doc_id").alias("doc")))
     pairs = kept(_led(groups), "pairs")
     wanted = pairs.select(F.col("doc").alias("doc_id")).union(pairs.select("leader")).distinct()
