@@ -19,7 +19,7 @@ and soon none is left. The work stays in proportion to the members, and no link
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -103,19 +103,22 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _led(groups: DataFrame) -> DataFrame:
     """Pairs of the smallest member of each group (key, doc) with every other one."""
+    groups = groups.repartition("key")  # both uses below read this one shuffle
     leaders = groups.groupBy("key").agg(F.min("doc").alias("leader"), F.max("doc").alias("last")).where("leader < last")
     return groups.join(leaders.select("key", "leader"), "key").where("leader < doc").select("leader", "doc").distinct()
 
 
 def _families(pairs: DataFrame, segments: DataFrame) -> DataFrame:
     """Leaders and their partners with the shingles in which they differ from the leader: family,
-    doc, size, apart. Overlaps are taken fragment by fragment and put together for each pair."""
+    doc, size, apart, and whether there are several partners. Overlaps are taken fragment by fragment and put together for each pair."""
     ours = segments.withColumnRenamed("shingles", "own")
     theirs = segments.select(F.col("doc").alias("family"), "fragment", F.col("shingles").alias("led"))
-    members = pairs.select(F.col("leader").alias("family"), "doc").union(pairs.select("leader", "leader").distinct())
+    several = F.col("partners") > 1
+    led_by = pairs.groupBy("leader").agg(F.count("*").alias("partners"))
+    members = pairs.join(led_by, "leader").select(F.col("leader").alias("family"), "doc", several.alias("several")).union(led_by.select("leader", "leader", several))
     partial = members.join(ours, "doc").join(theirs, ["family", "fragment"]).select(
-        "family", "doc", F.size("own").alias("size"), _either("own", "led").alias("apart"))
-    return partial.groupBy("family", "doc").agg(F.sum("size").alias("size"), F.flatten(F.collect_list("apart")).alias("apart"))
+        "family", "doc", "several", F.size("own").alias("size"), _either("own", "led").alias("apart"))
+    return partial.groupBy("family", "doc", "several").agg(F.sum("size").alias("size"), F.flatten(F.collect_list("apart")).alias("apart"))
 
 
 def _either(a: str, b: str) -> Column:
@@ -129,19 +132,23 @@ def _may_differ() -> Column:
     return F.floor(largest / WEIGHT)
 
 
-def _judged(families: DataFrame) -> DataFrame:
+def _judged(families: DataFrame, kept: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Express differences against the common text of each family, and tell who links to its
     nearest member: family, doc, size, apart, center, links.
 
     Two sets link when WEIGHT times the number of shingles that only one has is at most the sum
     of their sizes. A member's `stray` is its own part in that comparison. Members that differ
-    from all others in more shingles than a linked set may are left out."""
+    from all others in more shingles than a linked set may are left out. `kept` writes a table
+    and reads it again."""
+    told = families.where("several").select("family", "doc", F.explode("apart").alias("shingle"))
+    counted = told.groupBy("family", "shingle").agg(F.count("*").alias("count"), F.min("doc").alias("doc"))
+    alone = counted.where("count = 1").groupBy("family", "doc").agg(F.count("*").alias("alone")).join(
+        families.select("family", "doc", "size"), ["family", "doc"]).where(F.col("alone") > _may_differ()).select("family", "doc")
+    families = families.join(broadcast_if_small(kept(alone, "alone")), ["family", "doc"], "left_anti")
     sizes = families.groupBy("family").agg(F.count("*").alias("members"))
-    counted = families.select("family", "doc", F.explode("apart").alias("shingle")).groupBy("family", "shingle").agg(F.count("*").alias("count"), F.min("doc").alias("doc"))
-    alone = counted.where("count = 1").groupBy("family", "doc").agg(F.count("*").alias("alone"))
-    families = families.join(alone, ["family", "doc"], "left").where(F.coalesce("alone", F.lit(0)) <= _may_differ()).drop("alone")
     common = (
-        counted.drop("doc").join(sizes, "family").where("2 * count > members").groupBy("family").agg(F.collect_list("shingle").alias("common")))
+        families.where("several").select("family", F.explode("apart").alias("shingle")).groupBy("family", "shingle").count()
+        .join(sizes, "family").where("2 * count > members").groupBy("family").agg(F.collect_list("shingle").alias("common")))
     moved = families.join(common, "family", "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
     moved = moved.select("family", "doc", "size", _either("apart", "common").alias("apart")).withColumn("stray", WEIGHT * F.size("apart") - F.col("size"))
     nearest = moved.groupBy("family").agg(F.min(F.struct("stray", "doc")).alias("nearest"))
@@ -159,7 +166,7 @@ def _split(judged: DataFrame) -> DataFrame:
     member = F.xxhash64("doc")
     alike = keys.groupBy("key").agg(F.count("*").alias("members"), F.min("links").alias("all"), F.bit_xor(member).alias("x"), F.sum(member.cast("decimal(38,0)")).alias("y"))
     alike = alike.where("members > 1 and not all").groupBy("x", "y").agg(F.min("key").alias("key")).select("key")
-    return keys.join(alike, "key").select("key", "family", "doc").join(judged, ["family", "doc"]).select(F.col("key").alias("family"), "doc", "size", "apart")
+    return keys.join(alike, "key").select("key", "family", "doc").join(judged, ["family", "doc"]).select(F.col("key").alias("family"), "doc", "size", "apart", F.lit(True).alias("several"))
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -188,9 +195,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     pairs = kept(_led(groups), "pairs")
     wanted = pairs.select(F.col("doc").alias("doc_id")).union(pairs.select("leader")).distinct()
     segments = kept(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi").mapInArrow(_fragments, "doc long, fragment int, shingles array<long>"), "segments")
-    families, links, level = _families(pairs, segments), None, 0
+    families, links, level = kept(_families(pairs, segments), "families"), None, 0
     while True:
-        judged = kept(_judged(families), f"judged-{level}")
+        judged = kept(_judged(families, lambda rows, name: kept(rows, f"{name}-{level}")), f"judged-{level}")
         found = judged.where("links and doc <> center").select(F.col("center").alias("a"), F.col("doc").alias("b"))
         links = found if links is None else links.union(found)
         families = kept(_split(judged), f"families-{level}")
