@@ -96,7 +96,7 @@ def _randomness(token: Column) -> Column:
         u, shares, n = x["u"], x["shares"], F.size(x["u"]).cast("double")
         chi = F.lit(0.0)
         for b in range(5):
-            seen = F.size(F.filter(u, lambda v, b=b: (v >= b / 5) & (v < (b + 1) / 5)))
+            seen = F.size(F.filter(u, lambda v: (v >= b / 5) & (v < (b + 1) / 5)))
             expected = n * F.get(shares, F.lit(b))
             chi = chi + (seen - expected) * (seen - expected) / expected
         uniform = F.exp(-chi / 2) * (1 + chi / 2)  # chi-squared with four degrees of freedom
