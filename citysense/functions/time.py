@@ -29,7 +29,7 @@ def parse_digest_time(text: Column) -> Column:
 
 
 _ISO_INSTANT = (r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(\.\d+)?"
-                r"(Z|[+-]\d{2}:\d{2})?$")
+                r"(Z|[+-]\d{2}:\d{2})?\z")
 
 
 def parse_iso_instant(text: Column) -> Column:

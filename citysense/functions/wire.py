@@ -17,12 +17,12 @@ WIRE_FIELDS = ("ts", "node_id", "sensor_path", "value_hrf")
 _WIRE_TEXT_SCHEMA = "ts string, node_id string, sensor_path string, value_hrf string"
 
 # An optional minus sign followed by digits: the only accepted `ts` text.
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 # A JSON-style decimal number with optional exponent; no hex, suffixes or spaces.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A plain decimal number: sign, digits and a point only. Archive board ids
 # such as 0000182261E1 look like exponent notation and must stay text.
-_PLAIN_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_PLAIN_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 # A bare NaN value outside any string: after ':', '[' or ',', followed by an even
@@ -62,7 +62,7 @@ def key_repeated(text: Column) -> Column:
 def parse_wire_json(text: Column) -> Column:
     """All four top-level fields as text, from one JSON parse (a repeated
     key keeps its last occurrence here; see ``first_occurrence``)."""
-    return F.from_json(text, _WIRE_TEXT_SCHEMA)
+    return F.from_json(text, _WIRE_TEXT_SCHEMA, {"allowSingleQuotes": "false"})
 
 
 def first_occurrence(text: Column, parsed: Column, repeated: Column, key: str) -> Column:

@@ -45,5 +45,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at a path of any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def require_own_table(spark: SparkSession, table: str, checkpoint: str) -> None:
+    """Stop a new checkpoint from writing into a table whose rows are numbered by another's batches."""
+    if path_exists(spark, table) and not path_exists(spark, checkpoint):
+        raise ValueError(f"{table} was written with another checkpoint; use that one or a new table")
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

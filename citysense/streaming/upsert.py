@@ -12,13 +12,13 @@ retention job to drop.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citysense.operators.enrich import accepted_air_quality, enrich, parse_messages
 from citysense.operators.reports import latest_per_sensor
+from citysense.session import path_exists, require_own_table
 
 KEYS = ["vsn", "sensor_path"]
 SERVING_SCHEMA = ("vsn string, sensor_path string, ts bigint, value_hrf double, "
@@ -51,16 +51,13 @@ def _version(spark: SparkSession, table: str, below: int) -> DataFrame:
     gap in batch ids falls back to finding the latest earlier version.
     """
     cols = [c.split(" ")[0] for c in SERVING_SCHEMA.split(", ")]
-    try:
+    if path_exists(spark, f"{table}/version={below - 1}"):
         return (spark.read.option("basePath", table).parquet(f"{table}/version={below - 1}")
                 .select(*cols))
-    except AnalysisException:
-        pass
-    try:
+    last = None
+    if path_exists(spark, table):
         versions = spark.read.parquet(table).select("version").where(F.col("version") < below)
         last = versions.agg(F.max("version")).first()[0]
-    except AnalysisException:
-        last = None
     if last is None:
         return spark.createDataFrame([], SERVING_SCHEMA)
     return spark.read.parquet(table).where(F.col("version") == last).select(*cols)
@@ -80,6 +77,8 @@ def upsert_writer(table: str):
 def start_upsert_stream(messages: DataFrame, nodes: DataFrame, sensors: DataFrame,
                         table: str, checkpoint: str, trigger: str | None = "5 seconds",
                         available_now: bool = False) -> StreamingQuery:
+    """Start the stream. Versions are numbered by batch, so a table belongs to one checkpoint."""
+    require_own_table(messages.sparkSession, table, checkpoint)
     facts = enrich(accepted_air_quality(parse_messages(messages, keep=())), nodes, sensors)
     writer = (facts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(upsert_writer(table)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citysense.operators.enrich import enrich, accepted_air_quality, parse_messages
+from citysense.session import require_own_table
 
 WINDOW = "15 minutes"
 LATENESS = "4 days"
@@ -35,6 +36,9 @@ def windowed_cells(facts: DataFrame, window: str = WINDOW, lateness: str = LATEN
 def start_windowed_stream(messages: DataFrame, nodes: DataFrame, sensors: DataFrame,
                           out_path: str, checkpoint: str, trigger: str | None = "5 seconds",
                           available_now: bool = False) -> StreamingQuery:
+    """Start the stream. Later batches replace earlier window values, so a table belongs to one
+    checkpoint."""
+    require_own_table(messages.sparkSession, out_path, checkpoint)
     facts = enrich(accepted_air_quality(parse_messages(messages, keep=())), nodes, sensors)
 
     def write(batch: DataFrame, batch_id: int) -> None:
