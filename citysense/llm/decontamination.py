@@ -29,7 +29,7 @@ FEATURES = 1 << 16
 DIMENSIONS, ITEMS_AT_ONCE = 512, 250
 #: Features in more than this share of the passages carry no weight.
 COMMON_SHARE = 0.1
-LEAST_COSINE = 0.35
+LEAST_COSINE = 0.3
 #: Shares of an item's words found in order: enough alone, and enough with its answer.
 COPIED, REWORDED = 0.8, 0.5
 ANSWER_WORDS = 5
@@ -54,51 +54,52 @@ def _item_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.list_(pa.int64()))], names=["item_id", "features"])
 
 
-def _matrix(features: pa.Array, weight: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unit TF-IDF rows times a basis; also each entry's row and its weight."""
-    flat, sizes = features.flatten().to_numpy(), np.diff(features.offsets.to_numpy())
+def _matrix(features: pa.Array, place: np.ndarray, weight: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Unit TF-IDF rows times a basis; also each entry's row, its weight and its feature's place
+    among the features in use."""
+    flat, sizes = place[features.flatten().to_numpy()], np.diff(features.offsets.to_numpy())
     row = np.repeat(np.arange(len(sizes)), sizes)
     norm = np.sqrt(np.maximum(np.bincount(row, weight[flat] ** 2, len(sizes)), 1e-12))
     entry = (weight[flat] / norm[row]).astype(np.float32)
     out = np.zeros((len(sizes), basis.shape[1]), np.float32)
     np.add.at(out, row, entry[:, None] * basis[flat])
-    return out, row, entry
+    return out, row, entry, flat
 
 
-def _rows_by_feature(passages: DataFrame, weight: np.ndarray, basis: np.ndarray) -> np.ndarray:
+def _rows_by_feature(passages: DataFrame, place: np.ndarray, weight: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """A'A times a basis, where A has the passages as rows. Tasks send sums for the features they
     have; these are added up by feature."""
     context = passages.sparkSession.sparkContext
-    given, width = context.broadcast((weight, basis)), basis.shape[1]
+    given, width = context.broadcast((place, weight, basis)), basis.shape[1]
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((FEATURES, width), np.float32)
+        total = np.zeros((len(given.value[1]), width), np.float32)
         for batch in batches:
-            product, row, entry = _matrix(batch.column("features"), *given.value)
-            np.add.at(total, batch.column("features").flatten().to_numpy(), entry[:, None] * product[row])
+            product, row, entry, flat = _matrix(batch.column("features"), *given.value)
+            np.add.at(total, flat, entry[:, None] * product[row])
         kept = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array([v.tobytes() for v in total[kept]], pa.binary())], names=["feature", "sums"])
 
     def added(rows: pd.DataFrame) -> pd.DataFrame:
-        place, feature = np.unique(rows["feature"], return_inverse=True)
-        total = np.zeros((len(place), width), np.float32)
+        own, feature = np.unique(rows["feature"], return_inverse=True)
+        total = np.zeros((len(own), width), np.float32)
         np.add.at(total, feature, np.frombuffer(b"".join(rows["sums"]), np.float32).reshape(-1, width))
-        return pd.DataFrame({"feature": place, "sums": [v.tobytes() for v in total]})
+        return pd.DataFrame({"feature": own, "sums": [v.tobytes() for v in total]})
 
     sums = passages.mapInArrow(partial, "feature long, sums binary").groupBy(F.expr("feature % 64")).applyInPandas(added, "feature long, sums binary").toArrow()
-    out = np.zeros((FEATURES, width), np.float32)
+    out = np.zeros_like(basis)
     if sums.num_rows:
         out[sums["feature"].to_numpy()] = np.frombuffer(b"".join(sums["sums"].to_pylist()), np.float32).reshape(-1, width)
     return out
 
 
-def randomised_svd(passages: DataFrame, weight: np.ndarray, rank: int, seed: int = 5) -> np.ndarray:
-    """Leading right singular vectors (FEATURES rows, `rank` columns at most) of the passages'
+def randomised_svd(passages: DataFrame, place: np.ndarray, weight: np.ndarray, rank: int, seed: int = 5) -> np.ndarray:
+    """Leading right singular vectors (a row for each feature in use, `rank` columns at most) of the passages'
     TF-IDF matrix: a random start, two power iterations, then the small problem that is left."""
-    basis = np.random.default_rng(seed).standard_normal((FEATURES, rank)).astype(np.float32)
+    basis = np.random.default_rng(seed).standard_normal((len(weight), rank), np.float32)
     for _ in range(2):
-        basis = np.linalg.qr(_rows_by_feature(passages, weight, basis))[0]
-    small = basis.T @ _rows_by_feature(passages, weight, basis)
+        basis = np.linalg.qr(_rows_by_feature(passages, place, weight, basis))[0]
+    small = basis.T @ _rows_by_feature(passages, place, weight, basis)
     values, turn = np.linalg.eigh((small + small.T) / 2)
     return (basis @ turn[:, values > 1e-6 * max(values.max(), 1e-6)]).astype(np.float32)
 
@@ -175,17 +176,17 @@ def _index(items: DataFrame) -> tuple | None:
     seen = np.zeros(FEATURES)
     seen[counted["feature"].to_numpy()] = counted["count"].to_numpy()
     weight = np.where(seen > max(COMMON_SHARE * told.num_rows, 2), 0, np.log((1 + told.num_rows) / (1 + seen)) + 1).astype(np.float32)
-    axes = randomised_svd(passages, weight, min(DIMENSIONS, told.num_rows))
-    passages.unpersist()
-    queries, _, _ = _matrix(told["features"].combine_chunks(), weight, axes)
-    queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
     used = np.flatnonzero(seen)
     place = np.full(FEATURES, -1, np.int32)
     place[used] = np.arange(len(used))
+    axes = randomised_svd(passages, place, weight[used], min(DIMENSIONS, told.num_rows, len(used)))
+    passages.unpersist()
+    queries = _matrix(told["features"].combine_chunks(), place, weight[used], axes)[0]
+    queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
     texts = items.toArrow()
     words, first = _words(texts["text"].combine_chunks())
     lists = {i: words[a:b].tolist() for i, a, b in zip(texts["item_id"].to_pylist(), first[:-1], first[1:])}
-    return weight, place, axes[used], queries, told["item_id"].to_numpy(), {i: (w, w[-ANSWER_WORDS:]) for i, w in lists.items()}
+    return weight, place, axes, queries, told["item_id"].to_numpy(), {i: (w, w[-ANSWER_WORDS:]) for i, w in lists.items()}
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
