@@ -37,7 +37,6 @@ ANSWER_WORDS = 5
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = arrow_text.buffer(texts)
-    data = arrow_text.LOWER[data]
     starts, ends, first = arrow_text.words(data, offsets)
     return arrow_text.hashes(data, starts, ends), first
 
@@ -104,21 +103,44 @@ def randomised_svd(passages: DataFrame, place: np.ndarray, weight: np.ndarray, r
     return (basis @ turn[:, values > 1e-6 * max(values.max(), 1e-6)]).astype(np.float32)
 
 
-def _common_words(a: list[int], b: list[int]) -> int:
-    """Length of the longest common subsequence, one row of the table as the bits of a number."""
+def _places(words: list[int]) -> dict[int, int]:
+    """Where each word stands, as the bits of a number."""
     places: dict[int, int] = {}
-    for i, word in enumerate(a):
+    for i, word in enumerate(words):
         places[word] = places.get(word, 0) | 1 << i
-    every = (1 << len(a)) - 1
+    return places
+
+
+def _common_words(places: dict[int, int], length: int, other: list[int], least: int = 0) -> int:
+    """Length of the longest common subsequence, one row of the table as the bits of a number;
+    0 if too few words are common for `least`."""
+    hits = [places[word] for word in other if word in places]
+    if len(hits) < least:
+        return 0
+    every = (1 << length) - 1
     row = every
-    for word in b:
-        if found := row & places.get(word, 0):
-            row = (row + found | row - found) & every
-    return len(a) - row.bit_count()
+    for hit in hits:
+        found = row & hit
+        row = (row + found | row - found) & every
+    return length - row.bit_count()
+
+
+def _block_scores(affinity: np.ndarray, word: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sum of the affinity rows of each block's words. Blocks have at most STEP words, so the
+    first words of all blocks are added, then the second ones, and so on."""
+    order = np.argsort(-sizes, kind="stable")
+    starts, sizes = starts[order], sizes[order]
+    total = np.zeros((len(order), affinity.shape[1]), np.float32)
+    for k in range(int(sizes[0]) if len(sizes) else 0):
+        more = np.searchsorted(-sizes, -k)  # blocks with over k words
+        total[:more] += affinity[word[starts[:more] + k]]
+    out = np.empty_like(total)
+    out[order] = total
+    return out
 
 
 def _search(batches: Iterator[pa.RecordBatch], index: tuple) -> Iterator[pa.RecordBatch]:
-    weight, place, latent, queries, query_items, items = index
+    weight, place, affinity, query_items, items = index
     for batch in (part for whole in batches for part in arrow_text.slices(whole)):
         words, first = _words(batch.column("text"))
         counts = np.diff(first)
@@ -137,30 +159,29 @@ def _search(batches: Iterator[pa.RecordBatch], index: tuple) -> Iterator[pa.Reco
             both = lambda v: v + np.where(pair, np.append(v[1:], 0), 0)
             total, inside = both(total), both(inside)
             # A cosine can't exceed the root of the share that known words have in the norm.
-            likely = np.flatnonzero(inside >= LEAST_COSINE ** 2 * np.maximum(total, 1e-9))
+            likely = np.flatnonzero((inside > 0) & (inside >= LEAST_COSINE ** 2 * total))
             at_known = np.searchsorted(block[known], np.arange(len(of) + 1))
+            known_word = place[features[known]]
             for passage in np.array_split(likely, max(1, len(likely) // 2000)):
-                ends = np.minimum(passage + 1 + pair[passage], len(of))
-                sizes = at_known[ends] - at_known[passage]
-                if not sizes.sum():
-                    continue
-                passage, sizes, starts = passage[sizes > 0], sizes[sizes > 0], at_known[passage][sizes > 0]
-                cuts = np.cumsum(sizes) - sizes
-                use = known[np.arange(sizes.sum()) + np.repeat(starts - cuts, sizes)]
-                vectors = np.add.reduceat(latent[place[features[use]]] * given[use][:, None], cuts)
-                cosines = vectors @ queries.T / np.sqrt(total[passage])[:, None]
+                needed = np.union1d(passage, passage[pair[passage]] + 1)
+                scores = _block_scores(affinity, known_word, at_known[needed], at_known[needed + 1] - at_known[needed])
+                own = np.searchsorted(needed, passage)
+                cosines = scores[own]
+                cosines[pair[passage]] += scores[own[pair[passage]] + 1]
+                cosines /= np.sqrt(total[passage])[:, None].astype(np.float32)
                 for p, q in zip(*np.nonzero(cosines >= LEAST_COSINE)):
                     r, item = of[passage[p]], int(query_items[q])
-                    text, answer = items[item]
+                    places, length, answer, answer_length = items[item]
                     old = found.get((r, item), (0.0, 0.0, False))
                     if old[1] == 1:
                         continue
                     middle = first[r] + (passage[p] - begin[r]) * STEP
-                    near = words[max(first[r], middle - len(text)):min(first[r + 1], middle + 2 * STEP + len(text))].tolist()
-                    share = _common_words(text, near) / len(text)
-                    answered = _common_words(answer, near) == len(answer)
-                    found[r, item] = max(old, (float(cosines[p, q]), share, answered), key=lambda x: x[1:])
-        leaks = [(r, item, *v) for (r, item), v in found.items() if v[1] >= COPIED or v[1] >= REWORDED and v[2]]
+                    near = words[max(first[r], middle - length):min(first[r + 1], middle + 2 * STEP + length)].tolist()
+                    share = _common_words(places, length, near, ceil(REWORDED * length)) / length
+                    if share >= REWORDED:
+                        answered = _common_words(answer, answer_length, near) == answer_length
+                        found[r, item] = max(old, (float(cosines[p, q]), share, answered), key=lambda x: x[1:])
+        leaks = [(r, item, *v) for (r, item), v in found.items() if v[1] >= COPIED or v[2]]
         ids = batch.column("doc_id").take(pa.array([x[0] for x in leaks], pa.int64()))
         rest = [pa.array([x[k] for x in leaks], kind) for k, kind in ((1, pa.int64()), (2, pa.float64()), (3, pa.float64()), (4, pa.bool_()))]
         yield pa.RecordBatch.from_arrays([ids, *rest], names=["doc_id", "item_id", "cosine", "common_share", "answered"])
@@ -183,23 +204,26 @@ def _index(items: DataFrame) -> tuple | None:
     passages.unpersist()
     queries = _matrix(told["features"].combine_chunks(), place, weight[used], axes)[0]
     queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
+    # What a word adds to the cosine with each item's passage, by way of the latent space.
+    affinity = (axes * weight[used][:, None]) @ queries.T
     texts = items.toArrow()
     words, first = _words(texts["text"].combine_chunks())
     lists = {i: words[a:b].tolist() for i, a, b in zip(texts["item_id"].to_pylist(), first[:-1], first[1:])}
-    return weight, place, axes, queries, told["item_id"].to_numpy(), {i: (w, w[-ANSWER_WORDS:]) for i, w in lists.items()}
+    answers = {i: w[-ANSWER_WORDS:] for i, w in lists.items()}
+    return weight, place, affinity, told["item_id"].to_numpy(), {i: (_places(w), len(w), _places(answers[i]), len(answers[i])) for i, w in lists.items()}
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that contain benchmark items: doc_id, item_id, cosine, common_share (of the item's
     words, found in order), answered.
 
-    docs: doc_id, text. items: item_id, text; items without words or id are skipped. Clean
+    Letter case doesn't matter. docs: doc_id, text. items: item_id, text; items without words or id are skipped. Clean
     documents, null and empty texts have no rows."""
-    items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null and text is not null").dropDuplicates(["item_id"])
+    items = items.select(F.col("item_id").cast("long"), F.lower(F.col("text").cast("string")).alias("text")).where("item_id is not null and text is not null").dropDuplicates(["item_id"])
     blocks = max(1, ceil(items.count() / ITEMS_AT_ONCE))
     schema = "doc_id long, item_id long, cosine double, common_share double, answered boolean"
     found = docs.sparkSession.createDataFrame([], schema)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.lower(F.col("text").cast("string")).alias("text"))
     for k in range(blocks):
         index = _index(items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k))
         if index is not None:
