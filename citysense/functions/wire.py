@@ -25,10 +25,13 @@ _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _PLAIN_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
-# A bare NaN value outside any string: after ':', '[' or ',', followed by an even
+# A bare word outside any string: after ':', '[' or ',', followed by an even
 # number of double quotes up to the end of the text.
-_BARE_NAN = (r'([:\[,]\s*)NaN(?=\s*[,}\]])'
-             r'(?=(?:[^"\\]|\\.)*(?:"(?:[^"\\]|\\.)*"(?:[^"\\]|\\.)*)*$)')
+_BARE_WORD = (r'([:\[,]\s*)%s(?=\s*[,}\]])'
+              r'(?=(?:[^"\\]|\\.)*(?:"(?:[^"\\]|\\.)*"(?:[^"\\]|\\.)*)*$)')
+_BARE_NAN, _BARE_NULL = _BARE_WORD % "NaN", _BARE_WORD % "null"
+# Stands for a null while repeated keys are read: a string of one NUL character.
+_NULL_MARK = "\0"
 
 
 def decode_payload(value: Column) -> Column:
@@ -60,21 +63,27 @@ def key_repeated(text: Column) -> Column:
 
 
 def parse_wire_json(text: Column) -> Column:
-    """All four top-level fields as text, from one JSON parse (a repeated
-    key keeps its last occurrence here; see ``first_occurrence``)."""
-    return F.from_json(text, _WIRE_TEXT_SCHEMA, {"allowSingleQuotes": "false"})
+    """All four top-level fields as text, from one JSON parse, as an array (a
+    repeated key keeps its last occurrence here; see ``first_occurrence``).
+
+    The parser stops at the end of the first value. Inside brackets it must
+    read on, so text after the object makes the parse fail or adds elements.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{_WIRE_TEXT_SCHEMA.replace(' string', ': string')}>>",
+                       {"allowSingleQuotes": "false"})
 
 
 def first_occurrence(text: Column, parsed: Column, repeated: Column, key: str) -> Column:
-    """Field text where a repeated key counts at its first occurrence.
+    """Field text where a repeated key counts at its first occurrence; NULL
+    unless the text is exactly one object.
 
     Only payloads that repeat a key are re-read with ``get_json_object``,
-    which keeps the first occurrence but rejects documents with a bare NaN;
-    those keep the single-parse value.
+    which keeps the first occurrence that isn't null; so nulls are marked.
     """
-    return (F.when(repeated & F.get_json_object(text, "$").isNotNull(),
-                   F.get_json_object(text, f"$.{key}"))
-            .otherwise(parsed[key]))
+    marked = F.regexp_replace(text, _BARE_NULL, r'$1"\\u0000"')
+    first = F.get_json_object(marked, f"$.{key}")
+    return F.when((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(),
+                  F.when(repeated, F.nullif(first, F.lit(_NULL_MARK))).otherwise(F.get(parsed, F.lit(0))[key]))
 
 
 def ts_from_text(text: Column) -> Column:

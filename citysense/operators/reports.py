@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from citysense.functions.time import epoch_seconds_exact, hour_start, utc_day
 from citysense.functions.wire import air_quality_filter, round_reading
-from citysense.operators.joins import broadcast_if_small, is_small
+from citysense.operators.joins import broadcast_if_small
 
 
 def _bounds(sensors: DataFrame) -> DataFrame:
@@ -133,20 +133,10 @@ def top_nodes(parsed: DataFrame, k: int = 10) -> DataFrame:
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """Payload byte strings held by two or more messages.
 
-    A first pass shuffles only a 64-bit hash and the length of each payload
-    to find candidate copies; when the candidates are few enough to
-    broadcast, only candidate messages are then grouped by their full bytes
-    (which settles hash collisions exactly). Otherwise all payloads are
-    grouped directly. Either way copies are combined inside each task before
-    the shuffle, so one payload repeated very often never lands in one task.
+    Copies are combined inside each task before the one shuffle, so a payload
+    repeated very often never lands in one task.
     """
-    m = (messages.where(F.col("value").isNotNull())
-         .select("value", "timestamp", F.xxhash64("value").alias("h"),
-                 F.length("value").alias("n")))
-    candidates = (m.groupBy("h", "n").agg(F.count(F.lit(1)).alias("c"))
-                  .where(F.col("c") >= 2).select("h", "n"))
-    if is_small(candidates):
-        m = m.join(F.broadcast(candidates), ["h", "n"], "left_semi")
+    m = messages.where(F.col("value").isNotNull())
     g = (m.groupBy("value").agg(F.count(F.lit(1)).alias("copies"),
                                F.min("timestamp").alias("first_seen"),
                                F.max("timestamp").alias("last_seen"))

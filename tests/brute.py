@@ -13,8 +13,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 
-INTEGER = re.compile(r"^-?[0-9]+$")
-DECIMAL = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+INTEGER = re.compile(r"-?[0-9]+")
+DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 FIELDS = ("ts", "node_id", "sensor_path", "value_hrf")
 
 
@@ -56,12 +56,12 @@ def parse_payload(value: bytes | None):
     if not isinstance(obj, dict):
         return (None, None, None, None)
     f = {k: field_text(obj.get(k)) for k in FIELDS}
-    ts = int(f["ts"]) if f["ts"] is not None and INTEGER.match(f["ts"]) else None
+    ts = int(f["ts"]) if f["ts"] is not None and INTEGER.fullmatch(f["ts"]) else None
     if ts is not None and not (-2**63 <= ts < 2**63):
         ts = None
     v = f["value_hrf"]
     val = None
-    if v is not None and DECIMAL.match(v):
+    if v is not None and DECIMAL.fullmatch(v):
         x = np.float32(Decimal(v)) if abs(Decimal(v)) < Decimal("1e39") else np.float32("inf")
         if np.isfinite(x):
             val = x

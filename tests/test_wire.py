@@ -119,8 +119,15 @@ def test_golden_rejects(spark):
     assert got[0].payload == GOLDEN[9].decode()
 
 
-@pytest.mark.xfail(reason="generated payloads still find rare shapes that decode differently "
-                          "from the plain-Python rules; under investigation", strict=False)
+def test_only_one_complete_object_counts(spark):
+    # Deliberately malformed or repetitive payloads, made up for the test.
+    whole = '{"ts": 5, "node_id": "a"}'
+    values = [f"{whole} tail", whole + whole, f"{whole},{whole}", f"[{whole}]", "{'ts': 5}", '{"ts": null, "ts": 5}',
+              '{"ts": "5\\n"}', f" {whole} ", "", "null"]
+    got = [r.ts for r in parse_messages(_messages(spark, [v.encode() for v in values])).orderBy("offset").collect()]
+    assert got == [None, None, None, None, None, None, None, 5, None, None]
+
+
 def test_decoding_matches_plain_python_on_generated_payloads(spark):
     import json as _json
 
