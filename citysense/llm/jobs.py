@@ -63,7 +63,7 @@ def encode_documents(spark: SparkSession, tables_dir: str, model_path: str | Non
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shingle count and group of near duplicates of every document."""
-    return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"), words=3, similarity=0.9)
 
 
 def key_remainder(key: str, parts: int) -> Column:

@@ -2,7 +2,8 @@
 
 All shingles have one global order, that of their hashes. Cutting it into fragments cuts each
 document's set into segments. Two sets with a Jaccard similarity of 0.9 differ in at most a
-19th of their summed sizes; with one fragment more than that, some segment is equal in both.
+19th of their summed sizes (a ninth for 0.8); with one fragment more than that, some segment is
+equal in both.
 So documents are grouped by equal segments, and only members of a group can link. A line that
 many documents share puts nobody in one group, because segments mix shingles from everywhere.
 
@@ -20,6 +21,7 @@ and soon none is left. The work stays in proportion to the members, and no link
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -32,34 +34,56 @@ from citysense.llm.shingles import shingle_sets
 from citysense.operators.joins import broadcast_if_small
 from citysense.session import scratch_path
 
-#: Documents link when NEAR_NUMERATOR / NEAR_DENOMINATOR of their union is common: 0.9.
-NEAR_NUMERATOR, NEAR_DENOMINATOR = 9, 10
-#: From 10 * common >= 9 * union follows: 19 * apart <= sum of sizes.
-WEIGHT = (NEAR_DENOMINATOR + NEAR_NUMERATOR) // (NEAR_DENOMINATOR - NEAR_NUMERATOR)
-#: Sizes up to each limit are cut into equally many fragments. Sets up to 9 can only be equal.
-SIZE_LIMITS = np.unique([9, *(int(9 * 1.5 ** k) for k in range(1, 60))])
+#: With more fragments than this, empty segments can't hide a link.
 MOST_WITH_GAPS = 24
 #: Fragments for which overlaps are counted separately.
 COUNTED_FRAGMENTS = 4
 
 
-def _apart(total: int) -> int:
-    """In how many shingles two linked sets may differ, given the sum of their sizes."""
-    return total // WEIGHT
+class Nearness:
+    """What a least Jaccard similarity says about the sizes and differences of linked sets.
 
+    From common >= similarity * union follows: weight * apart <= spared * sum of sizes."""
 
-def segment_marks(shingles: np.ndarray) -> np.ndarray:
+    def __init__(self, similarity: float) -> None:
+        near = Fraction(str(similarity))
+        if not 0 < near < 1:
+            raise ValueError(f"similarity must be between 0 and 1: {similarity}")
+        self.common, self.union = near.numerator, near.denominator
+        self.spared, self.weight = ((1 - near) / (1 + near)).as_integer_ratio()
+        # Sizes up to each limit are cut into equally many fragments. Sets up to the first can only be equal.
+        smallest = max((self.weight - 1) // (2 * self.spared), 1)
+        self.size_limits = np.unique([int(smallest * 1.5 ** k) for k in range(60)])
+
+    def apart(self, total: int) -> int:
+        """In how many shingles two linked sets may differ, given the sum of their sizes."""
+        return total * self.spared // self.weight
+
+    def largest(self, size: int) -> int:
+        """Size of the largest set that one of this size can link to."""
+        return size * self.union // self.common
+
+    def may_differ(self) -> Column:
+        """In how many shingles a set of this `size` may differ from one that it links to."""
+        largest = F.col("size") + F.floor(F.col("size") * self.union / self.common)
+        return F.floor(largest * self.spared / self.weight)
+
+
+def segment_marks(shingles: np.ndarray, near: Nearness) -> np.ndarray:
     """A hash of every segment. Linked sets have one in common.
 
-    A set close to the limit of its size class is also cut as the next class is. An empty
-    segment says nothing, so a set that has one adds its segments with any one shingle left
-    out: when the equal segments are all empty, some other pair of segments differs in one. With
+    A set is cut as its own size class is, and as those of all larger sets that it can link to.
+    An empty segment says nothing. So a set that could differ from a linked one in all its other
+    segments adds these with any one shingle left out: some pair of segments then differs in one.
+    If there are so few segments that each could differ in two, it also leaves out any two. With
     more than MOST_WITH_GAPS fragments that can't happen by chance: every difference would have
     to hit another segment until none is left (24! / 24**24, or 5e-10)."""
     size, marks = len(shingles), []
-    level = int(np.searchsorted(SIZE_LIMITS, size))
-    for at in (level, level + 1) if 10 * size >= 9 * SIZE_LIMITS[level] else (level,):
-        fragments = _apart(2 * int(SIZE_LIMITS[at])) + 1
+    largest = near.largest(size)
+    first, last = np.searchsorted(near.size_limits, [size, largest])
+    for at in range(first, last + 1):
+        limit = int(near.size_limits[at])
+        fragments = near.apart(2 * limit) + 1
         if fragments == 1 or not size:
             continue
         place = ((shingles >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
@@ -68,10 +92,15 @@ def segment_marks(shingles: np.ndarray) -> np.ndarray:
         sums = np.add.reduceat(parts, cuts)
         salt = place[cuts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(at)
         marks.append(mix(sums + salt))
-        if len(cuts) < fragments <= MOST_WITH_GAPS:
+        differ = near.apart(size + min(largest, limit))
+        if len(cuts) <= differ and fragments <= MOST_WITH_GAPS:
             lengths = np.diff(cuts, append=size)
             left_out = np.repeat(sums + salt, lengths) - parts
             marks.append(mix(left_out[np.repeat(lengths > 1, lengths)]))
+            if 2 * len(cuts) <= differ:
+                for start, length in zip(cuts[lengths > 2], lengths[lengths > 2]):
+                    a, b = np.triu_indices(length, 1)
+                    marks.append(mix(left_out[start + a] - parts[start + b]))
     return np.concatenate(marks) if marks else np.zeros(0, np.uint64)
 
 
@@ -82,20 +111,20 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def _shingle_index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingle_index(batches: Iterator[pa.RecordBatch], words: int, near: Nearness) -> Iterator[pa.RecordBatch]:
     for batch in (part for whole in batches for part in slices(whole)):
-        sets = list(shingle_sets(batch.column("text")))
+        sets = list(shingle_sets(batch.column("text"), words))
         sums = [(int(np.sum(mix(s))), int(np.sum(mix(s ^ np.uint64(0x5851F42D4C957F2D))))) for s in sets]
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([a.to_bytes(8) + b.to_bytes(8) for a, b in sums], pa.binary()), _lists([segment_marks(s) for s in sets]),
+            pa.array([a.to_bytes(8) + b.to_bytes(8) for a, b in sums], pa.binary()), _lists([segment_marks(s, near) for s in sets]),
         ], names=["doc_id", "n_shingles", "set_hash", "marks"])
 
 
-def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fragments(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     limits = np.array([(i << 64) // COUNTED_FRAGMENTS for i in range(1, COUNTED_FRAGMENTS)], np.uint64)
     for batch in (part for whole in batches for part in slices(whole)):
-        segments = [part for s in shingle_sets(batch.column("text")) for part in np.split(s, np.searchsorted(s, limits))]
+        segments = [part for s in shingle_sets(batch.column("text"), words) for part in np.split(s, np.searchsorted(s, limits))]
         ids = np.repeat(batch.column("doc_id").to_numpy(), COUNTED_FRAGMENTS)
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids), pa.array(np.tile(np.arange(COUNTED_FRAGMENTS, dtype=np.int32), batch.num_rows)), _lists(segments)], names=["doc", "fragment", "shingles"])
@@ -126,41 +155,35 @@ def _either(a: str, b: str) -> Column:
     return F.concat(F.array_except(a, b), F.array_except(b, a))
 
 
-def _may_differ() -> Column:
-    """In how many shingles a set of this size may differ from one that it links to."""
-    largest = F.col("size") + F.floor(F.col("size") * NEAR_DENOMINATOR / NEAR_NUMERATOR)
-    return F.floor(largest / WEIGHT)
-
-
-def _judged(families: DataFrame, kept: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def _judged(families: DataFrame, near: Nearness, kept: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Express differences against the common text of each family, and tell who links to its
     nearest member: family, doc, size, apart, center, links.
 
-    Two sets link when WEIGHT times the number of shingles that only one has is at most the sum
-    of their sizes. A member's `stray` is its own part in that comparison. Members that differ
+    Two sets link when the number of shingles that only one has is at most a fixed part of the
+    sum of their sizes. A member's `stray` is its own part in that comparison. Members that differ
     from all others in more shingles than a linked set may are left out. `kept` writes a table
     and reads it again."""
     told = families.where("several").select("family", "doc", F.explode("apart").alias("shingle"))
     counted = told.groupBy("family", "shingle").agg(F.count("*").alias("count"), F.min("doc").alias("doc"))
     alone = counted.where("count = 1").groupBy("family", "doc").agg(F.count("*").alias("alone")).join(
-        families.select("family", "doc", "size"), ["family", "doc"]).where(F.col("alone") > _may_differ()).select("family", "doc")
+        families.select("family", "doc", "size"), ["family", "doc"]).where(F.col("alone") > near.may_differ()).select("family", "doc")
     families = families.join(broadcast_if_small(kept(alone, "alone")), ["family", "doc"], "left_anti")
     sizes = families.groupBy("family").agg(F.count("*").alias("members"))
     common = (
         families.where("several").select("family", F.explode("apart").alias("shingle")).groupBy("family", "shingle").count()
         .join(sizes, "family").where("2 * count > members").groupBy("family").agg(F.collect_list("shingle").alias("common")))
     moved = families.join(common, "family", "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
-    moved = moved.select("family", "doc", "size", _either("apart", "common").alias("apart")).withColumn("stray", WEIGHT * F.size("apart") - F.col("size"))
+    moved = moved.select("family", "doc", "size", _either("apart", "common").alias("apart")).withColumn("stray", near.weight * F.size("apart") - near.spared * F.col("size"))
     nearest = moved.groupBy("family").agg(F.min(F.struct("stray", "doc")).alias("nearest"))
     return moved.join(nearest, "family").select(
         "family", "doc", "size", "apart", F.col("nearest.doc").alias("center"), (F.col("stray") + F.col("nearest.stray") <= 0).alias("links"))
 
 
-def _split(judged: DataFrame) -> DataFrame:
+def _split(judged: DataFrame, near: Nearness) -> DataFrame:
     """Smaller families of members that differ from the common text in one shingle alike, where
     not all link already. Linked sets share one of their first differences, as many as linked
     sets may differ in and one more. Of families with the same members one is enough."""
-    first = F.slice(F.sort_array("apart"), F.lit(1), (_may_differ() + 1).cast("int"))
+    first = F.slice(F.sort_array("apart"), F.lit(1), (near.may_differ() + 1).cast("int"))
     open_families = judged.groupBy("family").agg(F.min("links").alias("all"), F.count("*").alias("members")).where("not all and members > 1").select("family")
     keys = judged.join(open_families, "family").select("family", "doc", "links", F.explode(first).alias("shingle")).withColumn("key", F.xxhash64("family", "shingle"))
     member = F.xxhash64("doc")
@@ -169,15 +192,15 @@ def _split(judged: DataFrame) -> DataFrame:
     return keys.join(alike, "key").select("key", "family", "doc").join(judged, ["family", "doc"]).select(F.col("key").alias("family"), "doc", "size", "apart", F.lit(True).alias("several"))
 
 
-def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3, similarity: float = 0.9) -> DataFrame:
     """For each document: the key's column, n_shingles, component_id.
 
-    Two documents link when the Jaccard similarity of their distinct 3-word shingles is 0.9 or
-    more; component_id is the smallest key that a document reaches by links, itself included.
+    Two documents link when the Jaccard similarity of their distinct shingles of `words` words
+    is `similarity` or more; component_id is the smallest key that a document reaches by links, itself included.
     Words are split at white space, A-Z count as a-z. Documents with fewer words are one shingle;
     those without words or text have none and link with nothing. Keys are unique integers. An
     empty table gives no rows."""
-    spark = docs.sparkSession
+    spark, near = docs.sparkSession, Nearness(similarity)
     base = scratch_path(spark, "near-duplicates")
 
     def kept(rows: DataFrame, name: str) -> DataFrame:
@@ -185,7 +208,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         return spark.read.parquet(f"{base}/{name}")
 
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    index = kept(texts.mapInArrow(_shingle_index, "doc_id long, n_shingles long, set_hash binary, marks array<long>"), "index")
+    index = kept(texts.mapInArrow(lambda batches: _shingle_index(batches, words, near), "doc_id long, n_shingles long, set_hash binary, marks array<long>"), "index")
     filled = index.where("n_shingles > 0")
     classes = filled.groupBy("set_hash").agg(F.min("doc_id").alias("first"))
     first_of = kept(filled.select("doc_id", "set_hash").join(classes, "set_hash").select("doc_id", "first"), "classes")
@@ -194,13 +217,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         .select(F.explode("marks").alias("key"), F.col("doc_id").alias("doc")))
     pairs = kept(_led(groups), "pairs")
     wanted = pairs.select(F.col("doc").alias("doc_id")).union(pairs.select("leader")).distinct()
-    segments = kept(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi").mapInArrow(_fragments, "doc long, fragment int, shingles array<long>"), "segments")
+    segments = kept(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi").mapInArrow(lambda batches: _fragments(batches, words), "doc long, fragment int, shingles array<long>"), "segments")
     families, links, level = kept(_families(pairs, segments), "families"), None, 0
     while True:
-        judged = kept(_judged(families, lambda rows, name: kept(rows, f"{name}-{level}")), f"judged-{level}")
+        judged = kept(_judged(families, near, lambda rows, name: kept(rows, f"{name}-{level}")), f"judged-{level}")
         found = judged.where("links and doc <> center").select(F.col("center").alias("a"), F.col("doc").alias("b"))
         links = found if links is None else links.union(found)
-        families = kept(_split(judged), f"families-{level}")
+        families = kept(_split(judged, near), f"families-{level}")
         if families.isEmpty():
             break
         level += 1

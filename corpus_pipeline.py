@@ -21,8 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group."""
-    firsts = near_duplicates.near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
+    """Keep the document with the smallest id of each group that shares 0.8 of its 5-word shingles."""
+    firsts = near_duplicates.near_duplicate_groups(docs, words=5, similarity=0.8).where("doc_id = component_id").select("doc_id")
     return near_duplicates.keep_listed(docs, firsts)
 
 
