@@ -27,8 +27,6 @@ ORDER = 6
 DISCOUNTS = {"toxic": 1.5, "ordinary": 0.75}
 #: Labelled texts that the class counts may use; beyond it, a sample by hash of the key.
 MOST_LABELLED = 200_000
-#: Places in the table that each Python worker gets, for strings and for contexts.
-TABLE_SLOTS = 1 << 21
 
 _GRAM = np.uint64((1 << 8 * ORDER) - 1)
 _CONTEXT = np.uint64((1 << 8 * (ORDER - 1)) - 1)
@@ -81,34 +79,19 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(grams[part].view(np.int64)), *(pa.array(c[part].astype(np.int64)) for c in counts)], names=["gram", "toxic", "ordinary"])
 
 
-def _rotated(v: np.ndarray, by: int) -> np.ndarray:
-    return (v << np.uint64(by)) | (v >> np.uint64(64 - by))
-
-
-def _xxhash64(values: np.ndarray) -> np.ndarray:
-    """Spark's xxhash64 of a long column (public XXH64 for eight bytes, seed 42)."""
-    p1, p2, p3, p4, p5 = (np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
-    h = (np.uint64(50) + p5) ^ (_rotated(values * p2, 31) * p1)
-    h = _rotated(h, 27) * p1 + p4
-    h = (h ^ (h >> np.uint64(33))) * p2
-    h = (h ^ (h >> np.uint64(29))) * p3
-    return h ^ (h >> np.uint64(32))
-
-
 def _table(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Rows (key, ratio, weight) as a hash table of TABLE_SLOTS places; where two keys meet, the
-    one with more evidence stays. At most that many rows reach the driver."""
-    slot = F.pmod(F.xxhash64("key"), F.lit(TABLE_SLOTS)).cast("int")
-    placed = rows.groupBy(slot.alias("slot")).agg(F.max(F.struct("weight", "key", F.col("ratio").cast("float").alias("ratio"))).alias("best")).select("slot", "best.key", "best.ratio").toArrow()
-    keys, ratios = np.full(TABLE_SLOTS, np.uint64(2 ** 64 - 1)), np.zeros(TABLE_SLOTS, np.float32)
-    at = placed["slot"].to_numpy()
-    keys[at], ratios[at] = placed["key"].to_numpy().view(np.uint64), placed["ratio"].to_numpy()
-    return keys, ratios
+    """Rows (key, ratio) as ascending keys and their ratios, 12 bytes a row. Only strings of toxic
+    labelled texts have rows, so there are at most as many as those texts have bytes and words.
+    One more key, which no string has, ends the table."""
+    told = rows.select("key", F.col("ratio").cast("float")).toArrow()
+    keys, ratios = told["key"].to_numpy().view(np.uint64), told["ratio"].to_numpy()
+    order = np.argsort(keys)
+    return np.append(keys[order], np.uint64(2 ** 64 - 1)), np.append(ratios[order], np.float32(0))
 
 
 def _found(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    slots = (_xxhash64(keys).view(np.int64) % TABLE_SLOTS)
-    return table[0][slots] == keys, table[1][slots]
+    at = np.searchsorted(table[0], keys)
+    return table[0][at] == keys, table[1][at]
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> tuple:
@@ -136,10 +119,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple:
         return F.when(F.col(f"all_{c}") > 0, (kept + F.col(f"spare_{c}") * backoff) / F.col(f"all_{c}")).otherwise(backoff)
 
     ordinary = chance("ordinary", F.col("backoff"))
-    strings = seen.join(contexts, "context").join(shared, "four").withColumn("plain", ordinary).select(
-        F.col("gram").alias("key"), F.log(chance("toxic", F.col("plain")) / F.col("plain")).alias("ratio"), "toxic").where("toxic > 0").withColumnRenamed("toxic", "weight")
+    strings = seen.where("toxic > 0").join(contexts, "context").join(shared, "four").withColumn("plain", ordinary).select(
+        F.col("gram").alias("key"), F.log(chance("toxic", F.col("plain")) / F.col("plain")).alias("ratio"))
     unseen = contexts.where("all_toxic > 0").select(
-        F.col("context").alias("key"), F.log(F.col("spare_toxic") / F.col("all_toxic")).alias("ratio"), F.col("all_toxic").alias("weight"))
+        F.col("context").alias("key"), F.log(F.col("spare_toxic") / F.col("all_toxic")).alias("ratio"))
     model = _table(strings), _table(unseen)
     counts.unpersist()
     return model
@@ -176,7 +159,7 @@ def text_score(ratios: np.ndarray) -> float:
 def score_toxicity(docs: DataFrame, model: tuple, text: str = "text", out: str = "toxicity") -> DataFrame:
     """Add each text's toxicity, 0 to 1; null and empty texts get almost 0. A column named `out`
     is replaced."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # TABLE_SLOTS bounds its size
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
