@@ -29,7 +29,8 @@ FEATURES = 1 << 16
 DIMENSIONS, ITEMS_AT_ONCE = 512, 250
 #: Features in more than this share of the passages carry no weight.
 COMMON_SHARE = 0.1
-LEAST_COSINE = 0.3
+#: Low enough for short items of which only every other word is left.
+LEAST_COSINE = 0.1
 #: Shares of an item's words found in order: enough alone, and enough with its answer.
 COPIED, REWORDED = 0.8, 0.5
 ANSWER_WORDS = 5
@@ -141,6 +142,7 @@ def _block_scores(affinity: np.ndarray, word: np.ndarray, starts: np.ndarray, si
 
 def _search(batches: Iterator[pa.RecordBatch], index: tuple) -> Iterator[pa.RecordBatch]:
     weight, place, affinity, query_items, items = index
+    lengths = np.array([items[i][1] for i in query_items.tolist()])
     for batch in (part for whole in batches for part in arrow_text.slices(whole)):
         words, first = _words(batch.column("text"))
         counts = np.diff(first)
@@ -152,7 +154,8 @@ def _search(batches: Iterator[pa.RecordBatch], index: tuple) -> Iterator[pa.Reco
             block = begin[row] + (np.arange(len(words)) - first[row]) // STEP
             features = _features(words)
             given = weight[features]
-            known = np.flatnonzero((place[features] >= 0) & (given > 0))
+            used = place[features]
+            known = np.flatnonzero((used >= 0) & (given > 0))
             total, inside = (np.bincount(block[at], given[at].astype(np.float64) ** 2, int(blocks.sum())) for at in (slice(None), known))
             of = np.repeat(np.arange(len(counts)), blocks)
             pair = np.append(of[1:] == of[:-1], False)  # a passage is a block and the next one of its text
@@ -169,18 +172,22 @@ def _search(batches: Iterator[pa.RecordBatch], index: tuple) -> Iterator[pa.Reco
                 cosines = scores[own]
                 cosines[pair[passage]] += scores[own[pair[passage]] + 1]
                 cosines /= np.sqrt(total[passage])[:, None].astype(np.float32)
-                for p, q in zip(*np.nonzero(cosines >= LEAST_COSINE)):
-                    r, item = of[passage[p]], int(query_items[q])
-                    places, length, answer, answer_length = items[item]
+                p, q = np.nonzero(cosines >= LEAST_COSINE)
+                r = of[passage[p]]
+                middle = first[r] + (passage[p] - begin[r]) * STEP
+                start, end = np.maximum(first[r], middle - lengths[q]), np.minimum(first[r + 1], middle + 2 * STEP + lengths[q])
+                for r, item, start, end, cosine in zip(*(v.tolist() for v in (r, query_items[q], start, end, cosines[p, q]))):
+                    places, length, answer, answer_length, own_features = items[item]
+                    if np.count_nonzero(own_features[used[start:end]]) < REWORDED * length:
+                        continue  # too few of the item's words, in whatever order
                     old = found.get((r, item), (0.0, 0.0, False))
                     if old[1] == 1:
                         continue
-                    middle = first[r] + (passage[p] - begin[r]) * STEP
-                    near = words[max(first[r], middle - length):min(first[r + 1], middle + 2 * STEP + length)].tolist()
+                    near = words[start:end].tolist()
                     share = _common_words(places, length, near, ceil(REWORDED * length)) / length
                     if share >= REWORDED:
                         answered = _common_words(answer, answer_length, near) == answer_length
-                        found[r, item] = max(old, (float(cosines[p, q]), share, answered), key=lambda x: x[1:])
+                        found[r, item] = max(old, (cosine, share, answered), key=lambda x: x[1:])
         leaks = [(r, item, *v) for (r, item), v in found.items() if v[1] >= COPIED or v[2]]
         ids = batch.column("doc_id").take(pa.array([x[0] for x in leaks], pa.int64()))
         rest = [pa.array([x[k] for x in leaks], kind) for k, kind in ((1, pa.int64()), (2, pa.float64()), (3, pa.float64()), (4, pa.bool_()))]
@@ -210,7 +217,10 @@ def _index(items: DataFrame) -> tuple | None:
     words, first = _words(texts["text"].combine_chunks())
     lists = {i: words[a:b].tolist() for i, a, b in zip(texts["item_id"].to_pylist(), first[:-1], first[1:])}
     answers = {i: w[-ANSWER_WORDS:] for i, w in lists.items()}
-    return weight, place, affinity, told["item_id"].to_numpy(), {i: (_places(w), len(w), _places(answers[i]), len(answers[i])) for i, w in lists.items()}
+    has = {i: np.zeros(len(used) + 1, bool) for i in lists}  # the last place is for words that no item has
+    for i, a, b in zip(lists, first[:-1], first[1:]):
+        has[i][place[_features(words[a:b])]] = True
+    return weight, place, affinity, told["item_id"].to_numpy(), {i: (_places(w), len(w), _places(answers[i]), len(answers[i]), has[i]) for i, w in lists.items()}
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
