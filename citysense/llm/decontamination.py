@@ -140,6 +140,11 @@ def _block_scores(affinity: np.ndarray, word: np.ndarray, starts: np.ndarray, si
     return out
 
 
+def _is_leak(match: tuple[float, float, bool]) -> bool:
+    """Whether a match (cosine, common share, answered) is a leak."""
+    return match[1] >= COPIED or match[2]
+
+
 def _search(batches: Iterator[pa.RecordBatch], index: tuple) -> Iterator[pa.RecordBatch]:
     weight, place, affinity, query_items, items = index
     lengths = np.array([items[i][1] for i in query_items.tolist()])
@@ -187,8 +192,8 @@ def _search(batches: Iterator[pa.RecordBatch], index: tuple) -> Iterator[pa.Reco
                     share = _common_words(places, length, near, ceil(REWORDED * length)) / length
                     if share >= REWORDED:
                         answered = _common_words(answer, answer_length, near) == answer_length
-                        found[r, item] = max(old, (cosine, share, answered), key=lambda x: x[1:])
-        leaks = [(r, item, *v) for (r, item), v in found.items() if v[1] >= COPIED or v[2]]
+                        found[r, item] = max(old, (cosine, share, answered), key=lambda x: (_is_leak(x), *x[1:]))
+        leaks = [(r, item, *v) for (r, item), v in found.items() if _is_leak(v)]
         ids = batch.column("doc_id").take(pa.array([x[0] for x in leaks], pa.int64()))
         rest = [pa.array([x[k] for x in leaks], kind) for k, kind in ((1, pa.int64()), (2, pa.float64()), (3, pa.float64()), (4, pa.bool_()))]
         yield pa.RecordBatch.from_arrays([ids, *rest], names=["doc_id", "item_id", "cosine", "common_share", "answered"])
