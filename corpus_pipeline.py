@@ -21,9 +21,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 0.8 of its 5-word shingles."""
-    firsts = near_duplicates.near_duplicate_groups(docs, words=5, similarity=0.8).where("doc_id = component_id").select("doc_id")
-    return near_duplicates.keep_listed(docs, firsts)
+    """Keep the document with the smallest id of each group that shares 0.8 of its 5-word shingles.
+
+    Documents without an id can't be told apart, so all of them stay."""
+    named = docs.where("doc_id is not null")
+    firsts = near_duplicates.near_duplicate_groups(named, words=5, similarity=0.8).where("doc_id = component_id").select("doc_id")
+    return near_duplicates.keep_listed(named, firsts).union(docs.where("doc_id is null"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
