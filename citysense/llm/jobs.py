@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citysense.llm import decontamination, near_duplicates, pieces, pii, quality, secret_scan, sharding, spans, toxicity
+from citysense.llm import (
+    decontamination, infilling, near_duplicates, pieces, pii, quality, secret_scan, sharding, spans, token_files, toxicity,
+)
 from citysense.session import scratch_path, table_path
 
 
@@ -90,3 +92,20 @@ def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in documents, one row for each document and item."""
     return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def write_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None, end_id: int = 2) -> DataFrame:
+    """Store the token ids of all documents in files, and describe what is read back from them."""
+    folder = scratch_path(spark, "tokens")
+    with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
+        token_files.write_token_files(read_table(spark, tables_dir, "documents"), folder, file.read(), end_id)
+    return token_files.read_token_files(spark, folder).select(
+        F.col("key").alias("doc_id"), "start", F.col("n_ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def infill_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill-in-the-middle examples of all documents, with digests of each and of the text restored from it."""
+    made = infilling.add_infilling(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "infilled.*")
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
