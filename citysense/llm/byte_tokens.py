@@ -10,6 +10,7 @@ remembered stretches spell the batch is checked byte by byte.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -84,7 +85,9 @@ class TokenMemory:
         cuts = self._cuts(data, offsets)
         starts, ends = cuts[:-1], cuts[1:]
         keys, sample, kind = np.unique(hashes(data, starts, ends), return_index=True, return_inverse=True)
-        new = ~np.isin(keys, self.keys, assume_unique=True)
+        at = np.searchsorted(self.keys, keys)
+        new = at == len(self.keys)
+        new[~new] = self.keys[at[~new]] != keys[~new]
         if new.any():
             self._learn(data, keys[new], starts[sample[new]], ends[sample[new]])
         text, length, first, count = self.places[:, np.searchsorted(self.keys, keys)][:, kind]
@@ -96,3 +99,9 @@ class TokenMemory:
     def _encode_whole(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         found = [self.library.encode(data[s:e].tobytes().decode(), add_special_tokens=False).ids for s, e in zip(offsets[:-1], offsets[1:])]
         return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
+
+
+@lru_cache(maxsize=1)
+def token_memory(tokenizer_json: bytes) -> TokenMemory:
+    """One memory for each Python worker, which its tasks share one after the other."""
+    return TokenMemory(tokenizer_json)

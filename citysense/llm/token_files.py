@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citysense.llm.arrow_text import slices
-from citysense.llm.byte_tokens import TokenMemory
+from citysense.llm.byte_tokens import token_memory
 from citysense.operators.joins import broadcast_if_small
 
 CHUNK = 1 << 16
@@ -98,7 +98,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: bytes, end_i
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, file = TokenMemory(tokenizer_json), _File()
+        memory, file = token_memory(tokenizer_json), _File()
         for batch in batches:
             for part in slices(batch):
                 ids, counts = memory.encode(part.column("text"))
