@@ -25,11 +25,15 @@ _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _PLAIN_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
-# A bare word outside any string: after ':', '[' or ',', followed by an even
-# number of double quotes up to the end of the text.
-_BARE_WORD = (r'([:\[,]\s*)%s(?=\s*[,}\]])'
-              r'(?=(?:[^"\\]|\\.)*(?:"(?:[^"\\]|\\.)*"(?:[^"\\]|\\.)*)*$)')
-_BARE_NAN, _BARE_NULL = _BARE_WORD % "NaN", _BARE_WORD % "null"
+def _bare_word(word: str) -> str:
+    """Pattern of a word outside any string, after what lies before it ($1). It reads on from the
+    last match and over whole strings, so a text is read once; its groups are possessive, which
+    Java matches in a loop, so texts may be long."""
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    return rf'(?s)\G((?:[^"{word[0]}]++|{string}|{word[0]}(?!{word[1:]}\s*+[,}}\]]))*+){word}'
+
+
+_BARE_NAN, _BARE_NULL = _bare_word("NaN"), _bare_word("null")
 # Stands for a null while repeated keys are read: a string of one NUL character.
 _NULL_MARK = "\0"
 
@@ -62,14 +66,19 @@ def key_repeated(text: Column) -> Column:
     return cond
 
 
+def _end_mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def parse_wire_json(text: Column) -> Column:
     """All four top-level fields as text, from one JSON parse, as an array (a
     repeated key keeps its last occurrence here; see ``first_occurrence``).
 
-    The parser stops at the end of the first value. Inside brackets it must
-    read on, so text after the object makes the parse fail or adds elements.
+    The parser stops at the end of the first value. So the payload is put into a
+    list before an end mark, its own hash; text after the object makes the parse fail,
+    adds elements or hides the mark.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{_WIRE_TEXT_SCHEMA.replace(' string', ': string')}>>",
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"ts":"'), _end_mark(text), F.lit('"}]')), f"array<struct<{_WIRE_TEXT_SCHEMA.replace(' string', ': string')}>>",
                        {"allowSingleQuotes": "false"})
 
 
@@ -82,7 +91,8 @@ def first_occurrence(text: Column, parsed: Column, repeated: Column, key: str) -
     """
     marked = F.regexp_replace(text, _BARE_NULL, r'$1"\\u0000"')
     first = F.get_json_object(marked, f"$.{key}")
-    return F.when((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(),
+    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["ts"] == _end_mark(text))
+    return F.when(whole & F.get(parsed, F.lit(0)).isNotNull(),
                   F.when(repeated, F.nullif(first, F.lit(_NULL_MARK))).otherwise(F.get(parsed, F.lit(0))[key]))
 
 

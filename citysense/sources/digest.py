@@ -77,8 +77,8 @@ def read_digest_readings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _decimal_text(c: F.Column, dtype: str) -> F.Column:
-    t = F.trim(c)
-    return F.when((t != "") & (t != "NA") & t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"),
+    t = F.btrim(c, F.lit(" \t\n\r\f\v"))
+    return F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"),
                   t.try_cast(dtype))
 
 

@@ -278,3 +278,11 @@ def test_board_ids_never_become_numbers(spark):
     df = spark.createDataFrame(rows, "timestamp string, node_id string, subsystem string, sensor string, "
                                      "parameter string, value_raw string, value_hrf string")
     assert [r.value for r in typed_readings(df).collect()] == [None, None, None, -1.5, None]
+
+
+def test_numbers_may_have_any_white_space_around_them(spark):
+    from citysense.sources.digest import NODE_COLUMNS, typed_nodes
+    # A node made up for the test.
+    row = dict.fromkeys(NODE_COLUMNS, "x") | {"lat": "\t41.5\n", "lon": "\r\n -87.25 "}
+    got = typed_nodes(spark.createDataFrame([tuple(row[c] for c in NODE_COLUMNS)], ", ".join(f"{c} string" for c in NODE_COLUMNS))).first()
+    assert (float(got.lat), float(got.lon)) == (41.5, -87.25)

@@ -161,3 +161,21 @@ def test_decoding_matches_plain_python_on_generated_payloads(spark):
             assert (r.value_hrf is None and e[3] is None) or r.value_hrf == float(e[3]), (v, r)
 
     check()
+
+
+def test_long_messages_decode(spark):
+    # Messages made up for the test: long notes that held off earlier versions of the decoder.
+    note = 'x\\"y: NaN, [null,' * 60_000
+    head, tail = '{"ts":1,"note":"', '","node_id":"a","sensor_path":null,"sensor_path":"q","value_hrf":'
+    texts = [head + note + tail + "NaN}", head + note + tail + "2.5}", head + note + tail + "2.5", '{"a":' + "[NaN," * 9 + "1" + "]" * 9 + ',"ts":3}', head + note]
+    rows = [(i, t.encode()) for i, t in enumerate(texts)]
+    got = {r.i: tuple(r)[1:] for r in parse_messages(spark.createDataFrame(rows, "i int, value binary"), keep=("i",)).collect()}
+    assert got == {0: (1, "a", None, None), 1: (1, "a", None, 2.5), 2: (None,) * 4, 3: (3, None, None, None), 4: (None,) * 4}
+
+
+@pytest.mark.parametrize("tail", ["]", "] tail", "] {}", ",", ",{}", '],{"ts":"1"}', " x", "}"])
+def test_text_after_the_object_gives_nulls(spark, tail):
+    text = '{"ts":1,"node_id":"a","sensor_path":"p","value_hrf":2}'
+    rows = spark.createDataFrame([(0, (text + tail).encode()), (1, (text + " \n").encode())], "i int, value binary")
+    got = {r.i: tuple(r)[1:] for r in parse_messages(rows, keep=("i",)).collect()}
+    assert got == {0: (None,) * 4, 1: (1, "a", "p", 2.0)}
