@@ -1,9 +1,13 @@
 import collections
 
+from pyspark.sql import functions as F
 
+from citysense.operators.enrich import rejected_readings
 from citysense.plans import database as D
+from citysense.plans import inputs
 from citysense.plans.observations import enriched_rows
-from citysense.sources.registry import text_range_predicates
+from citysense.sources.registry import read_jdbc_table, text_range_predicates
+from citysense.streaming.enrich_stream import run_to_completion
 
 
 def test_jdbc_append_round_trip(spark, odd):
@@ -13,6 +17,20 @@ def test_jdbc_append_round_trip(spark, odd):
         collections.Counter(tuple(r) for r in exp.collect())
 
 
+def test_stream_to_database_adds_each_row_once(spark, odd, tmp_dir):
+    url, topic = D.embedded_url(), f"{tmp_dir}/topic"
+    for part in (0, 1):  # stopped after the first half, then resumed
+        inputs.messages(spark, odd).where(F.pmod(F.col("offset"), F.lit(2)) == part).write.mode("append").parquet(topic)
+        run_to_completion(D.stream_observations(
+            spark, topic, odd, url, f"{tmp_dir}/rejects", f"{tmp_dir}/ck", driver=D.DERBY_DRIVER, column_types=None, available_now=True))
+    stored = read_jdbc_table(spark, url, "OBSERVATIONS", driver=D.DERBY_DRIVER)
+    exp = collections.Counter(tuple(r) for r in enriched_rows(spark, odd).collect())
+    assert collections.Counter(tuple(r) for r in stored.collect()) == exp
+    rejected = rejected_readings(inputs.messages(spark, odd))
+    assert spark.read.parquet(f"{tmp_dir}/rejects").count() == rejected.count() > 0
+    assert collections.Counter(tuple(r) for r in D.stream_observations_to_database(spark, odd).collect()) == exp
+
+
 def test_parallel_registry_read_round_trip(spark, odd):
     url = D.embedded_url()
     nodes = spark.read.parquet(f"{odd}/node_registry.parquet")
