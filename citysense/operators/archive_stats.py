@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citysense.functions.time import parse_digest_time
@@ -12,23 +12,21 @@ from citysense.operators.sequence import (
     weighted_group_median, with_global_position, with_segment_ids,
 )
 from citysense.session import cut_lineage
+from citysense.sources.digest import READING_COLUMNS
 
 # Ordered work is split per key and hour; hours are stitched together through
 # a per-hour summary, so even a very busy node-day spreads over many tasks.
 BUCKET_S = 3600
 
 
+def publishing_order() -> list[Column]:
+    """Time (unparsable last), then the text columns in binary order, NULL first."""
+    return [parse_digest_time(F.col("timestamp")).asc_nulls_last(), *[F.col(c).asc_nulls_first() for c in READING_COLUMNS]]
+
+
 def sorted_export(raw: DataFrame) -> DataFrame:
-    """Every reading with its 1-based position in publishing order: time
-    (unparsable last), then the text columns in binary order, NULL first."""
-    t = parse_digest_time(F.col("timestamp"))
-    keyed = raw.withColumn("_t", t)
-    order = [F.col("_t").asc_nulls_last()] + [
-        F.col(c).asc_nulls_first() for c in
-        ("timestamp", "node_id", "subsystem", "sensor", "parameter", "value_raw", "value_hrf")]
-    ranked = with_global_position(keyed, order, "seq")
-    return ranked.select("seq", "timestamp", "node_id", "subsystem", "sensor", "parameter",
-                         "value_raw", "value_hrf")
+    """Every reading with its 1-based position in publishing order."""
+    return with_global_position(raw.select(*READING_COLUMNS), publishing_order(), "seq")
 
 
 def reporting_sessions(raw: DataFrame, max_gap_s: int = 1800) -> DataFrame:

@@ -56,30 +56,37 @@ def default_partitions(df: DataFrame) -> int:
                spark.sparkContext.defaultParallelism)
 
 
+def sorted_by_range(df: DataFrame, order: list[Column], num_partitions: int | None = None) -> DataFrame:
+    """Rows in one global order: partitions hold consecutive ranges, each sorted. Rows equal in
+    every ordering column must be interchangeable; they may lie in several partitions, so even
+    one row repeated a huge number of times is spread over many tasks."""
+    n = num_partitions or default_partitions(df)
+    # The tie column only splits repeats. It follows from the scan, so a repeated task gives it again.
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    return tied.repartitionByRange(n, *order, "_tie").sortWithinPartitions(*order, "_tie").drop("_tie")
+
+
 def with_global_position(df: DataFrame, order: list[Column], out: str = "seq",
-                         num_partitions: int | None = None, slice_rows: int = 100_000) -> DataFrame:
-    """Add the 1-based position of each row in the total ``order``.
-
-    Rows equal in every ordering column must be interchangeable (exact
-    repeats); they take consecutive positions. Copies are counted first
-    (combined inside each task), distinct rows are ranked by weight over
-    range partitions, and each row's positions are expanded in slices of at
-    most ``slice_rows``, so a row repeated a huge number of times is spread
-    over many tasks. Partitions come out in global order, each sorted.
+                         num_partitions: int | None = None) -> DataFrame:
+    """Add the 1-based position of each row in the total ``order`` (see ``sorted_by_range``).
+
+    Rows are shuffled once; each then gets its place in its partition, and a small table with
+    one row per partition says how many rows came before.
     """
-    cols = df.columns
-    n = num_partitions or default_partitions(df)
-    weighted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_w"))
-    ranked = with_cumulative_weight(weighted, order, "_w", "_cum", n)
-    first = F.col("_cum") - F.col("_w") + 1
-    slices = ranked.select(*cols, first.alias("_first"), F.col("_cum"),
-                           F.explode(F.sequence(F.lit(0), F.floor((F.col("_w") - 1) / slice_rows)
-                                                .cast("bigint"))).alias("_k"))
-    slices = slices.select(*cols, (F.col("_first") + F.col("_k") * slice_rows).alias("_lo"),
-                           F.least(F.col("_first") + (F.col("_k") + 1) * slice_rows - 1,
-                                   F.col("_cum")).alias("_hi"))
-    spread = slices.repartitionByRange(n, "_lo").sortWithinPartitions("_lo")
-    return spread.select(F.explode(F.sequence("_lo", "_hi")).alias(out), *cols)
+    placed = cut_lineage(sorted_by_range(df, order, num_partitions)
+                         .withColumn("_at", F.monotonically_increasing_id()))
+    return number_runs(placed.withColumn("_run", F.shiftright("_at", 33)), "_run", "_run", "_at", out)
+
+
+def number_runs(df: DataFrame, run: str, run_order: str, at: str, out: str) -> DataFrame:
+    """Number rows that lie in runs without gaps: ``at`` grows by one from row to row of a ``run``,
+    and ``run_order`` orders the runs. There must be few runs, such as partitions or files; they
+    are ordered in one task. Drops the columns given."""
+    runs = df.groupBy(F.col(run).alias("_r")).agg(F.min(run_order).alias("_o"), F.min(at).alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.orderBy("_o").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.select("_r", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+    rest = [c for c in df.columns if c not in (run, run_order, at)]
+    return df.join(broadcast_if_small(starts), df[run] == starts["_r"]).select((F.col(at) + F.col("_shift")).alias(out), *rest)
 
 
 def with_cumulative_weight(df: DataFrame, order: list, weight: str,

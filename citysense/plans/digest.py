@@ -12,6 +12,7 @@ from citysense.operators import dimensions as M
 from citysense.operators.enrich import accepted_air_quality, enrich
 from citysense.plans import inputs
 from citysense.session import scratch_path, table_path, use_utc
+from citysense.sinks.digest_files import read_digest_in_order, write_digest
 from citysense.sinks.observations import read_observations, write_time_chunked
 from citysense.sources import digest as S
 from citysense.sources.registry import NODE_REGISTRY_SCHEMA, SENSOR_REGISTRY_SCHEMA
@@ -110,6 +111,16 @@ def sort_readings_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def publish_project_digest(spark: SparkSession, tables_dir: str, project: str = PROJECT) -> DataFrame:
+    """Publish a project's readings and metadata as CSV files; the readings as read back from them."""
+    raw, nodes = _raw_readings(spark, tables_dir), _raw_nodes(spark, tables_dir)
+    folder = scratch_path(spark, "digest")
+    published = D.published_readings(raw, S.typed_nodes(nodes), project)
+    sensors = S.read_text_columns(spark, _path(tables_dir, "digest_sensors"), S.SENSOR_COLUMNS)
+    write_digest(published, nodes.where(F.col("project_id") == project), sensors, project, folder)
+    return read_digest_in_order(spark, folder)
+
+
 def node_uptime_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.reporting_sessions(_raw_readings(spark, tables_dir))
 

@@ -65,8 +65,10 @@ def read_listing(spark: SparkSession, table: str) -> Listing:
         newest = max(groups) * _GROUP - 1
         if newest < 1:
             return Listing()
-    text = spark.read.text(f"{table}/versions/{newest // _GROUP}/{newest}", wholetext=True).first()[0]
-    stored = json.loads(text)
+    place = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/versions/{newest // _GROUP}/{newest}")
+    file = place.getFileSystem(spark._jsc.hadoopConfiguration()).open(place)
+    stored = json.loads(bytes(file.readAllBytes()))
+    file.close()
     return Listing(newest, tuple(stored["folders"]), stored["batches"])
 
 
@@ -106,14 +108,14 @@ def append_listed(facts: DataFrame, table: str, batch: tuple[str, int] | None =
     spark = facts.sparkSession
 
     def added(listing: Listing) -> bool:
-        return batch is not None and listing.batches.get(batch[0], -1) >= batch[1]
+        return listing.batches.get(batch[0], -1) >= batch[1]
 
-    if added(read_listing(spark, table)):
+    if batch is not None and added(read_listing(spark, table)):
         return
     folders = _store(with_chunk(facts.select(*OBSERVATION_COLUMNS), width), table)
     while True:
         now = read_listing(spark, table)
-        if added(now):
+        if batch is not None and added(now):
             return
         batches = now.batches | ({batch[0]: batch[1]} if batch else {})
         if _add_version(spark, table, Listing(now.version + 1, (*now.folders, *folders), batches)):

@@ -4,6 +4,9 @@ from pyspark.sql import functions as F
 
 from citysense.operators.digest import join_commissioning_period, join_whitelist
 from citysense.operators.feed import default_lookback
+from citysense.plans import inputs
+from citysense.plans.observations import enriched_rows
+from citysense.plans.tables import rebuild_observation_tables
 from citysense.sinks.catalog import create_tables, reset_tables
 
 
@@ -22,6 +25,19 @@ def test_create_is_idempotent_and_reset_empties(spark, tmp_dir):
     assert spark.read.parquet(f"{tmp_dir}/observations").count() == 1
 
 
+def test_rebuilt_tables_hold_only_the_last_run(spark, odd, tmp_dir):
+    columns = "table_name position column_name n_rows n_filled".split()
+    first = rebuild_observation_tables(spark, odd, "cs_rebuilt", tmp_dir).collect()
+    second = rebuild_observation_tables(spark, odd, "cs_rebuilt", tmp_dir)
+    assert second.columns == columns and second.collect() == first
+    tables = {"observations": enriched_rows(spark, odd), "sensors": inputs.sensors(spark, odd), "nodes": inputs.nodes(spark, odd)}
+    expected = []
+    for name, df in tables.items():
+        rows = df.collect()
+        expected += [(name, i, c, len(rows), sum(r[c] is not None for r in rows)) for i, c in enumerate(df.columns, 1)]
+    assert [tuple(r) for r in first] == expected
+
+
 def test_default_lookback_cuts_to_seconds():
     now = dt.datetime(2026, 2, 1, 12, 30, 15, 987654, tzinfo=dt.timezone.utc)
     assert default_lookback(now) == dt.datetime(2026, 2, 1, 11, 30, 15, tzinfo=dt.timezone.utc)

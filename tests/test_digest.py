@@ -250,14 +250,13 @@ def test_node_insert_twice_adds_nothing(spark, odd):
     assert after.count() == after.select("node_id").distinct().count()
 
 
-def test_global_position_slices_a_heavily_repeated_row(spark):
+def test_global_position_spreads_a_heavily_repeated_row(spark):
     from pyspark.sql import functions as F
     from citysense.operators.sequence import with_global_position
     # Rows made up for the test: one value repeated 25 times among singletons.
     data = [("b",)] * 25 + [("a",), ("c",), (None,), ("d",)]
     df = spark.createDataFrame(data, "x string")
-    out = with_global_position(df, [F.col("x").asc_nulls_first()], "seq", num_partitions=4,
-                               slice_rows=4)
+    out = with_global_position(df, [F.col("x").asc_nulls_first()], "seq", num_partitions=4)
     rows = out.collect()
     assert sorted(r.seq for r in rows) == list(range(1, 30))
     by_seq = {r.seq: r.x for r in rows}
@@ -265,6 +264,7 @@ def test_global_position_slices_a_heavily_repeated_row(spark):
     parts = out.rdd.glom().map(lambda p: [r.seq for r in p]).collect()
     flat = [s for p in parts for s in p]
     assert flat == sorted(flat)
+    assert sum(any(by_seq[i] == "b" for i in p) for p in parts) > 1
 
 
 def test_board_ids_never_become_numbers(spark):
@@ -286,3 +286,30 @@ def test_numbers_may_have_any_white_space_around_them(spark):
     row = dict.fromkeys(NODE_COLUMNS, "x") | {"lat": "\t41.5\n", "lon": "\r\n -87.25 "}
     got = typed_nodes(spark.createDataFrame([tuple(row[c] for c in NODE_COLUMNS)], ", ".join(f"{c} string" for c in NODE_COLUMNS))).first()
     assert (float(got.lat), float(got.lon)) == (41.5, -87.25)
+
+
+def test_digest_files_keep_order_texts_and_nulls(spark, tmp_dir):
+    from citysense.sinks.digest_files import read_digest_in_order, read_digest_part, write_digest
+    from citysense.sources.digest import NODE_COLUMNS, READING_COLUMNS, SENSOR_COLUMNS
+    # Readings made up for the test: texts that CSV could change, repeats, and one time many times.
+    odd_texts = [None, "", " pad ", 'quo"te', "a,b", "line\nbreak", "line\r\nbreak", "NA", "back\\slash", "\\N", "é"]
+    rows = [(f"2026/01/05 00:00:{i % 7:02d}", "n1", "s", text, "p", None, str(i // 20)) for i, text in enumerate(odd_texts * 20)] * 2
+    text_table = lambda rows, columns: spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    nodes, sensors = text_table([tuple("abcdefghi")], NODE_COLUMNS), text_table([tuple("abcdefg") + (None,)], SENSOR_COLUMNS)
+    write_digest(text_table(rows, READING_COLUMNS).repartition(5), nodes, sensors, "town", tmp_dir, num_files=6)
+    key = lambda r: tuple((v is not None, (v or "").encode()) for v in r)
+    got = sorted(read_digest_in_order(spark, tmp_dir).collect(), key=lambda r: r.seq)
+    assert [tuple(r) for r in got] == [(i, *r) for i, r in enumerate(sorted(rows, key=key), 1)]
+    assert read_digest_part(spark, tmp_dir, "data").select("_metadata.file_name").distinct().count() > 3
+    assert read_digest_part(spark, tmp_dir, "nodes").collect() == nodes.collect()
+    assert read_digest_part(spark, tmp_dir, "sensors").collect() == sensors.collect()
+    about = read_digest_part(spark, tmp_dir, "provenance").first()
+    assert (about.project_id, about.data_start_date, about.data_end_date) == ("town", "2026/01/05 00:00:00", "2026/01/05 00:00:06")
+
+
+def test_digest_without_readings(spark, tmp_dir):
+    from citysense.sinks.digest_files import read_digest_in_order, write_digest
+    from citysense.sources.digest import READING_COLUMNS
+    none = spark.createDataFrame([], ", ".join(f"{c} string" for c in READING_COLUMNS))
+    write_digest(none, none, none, "town", tmp_dir)
+    assert read_digest_in_order(spark, tmp_dir).collect() == []
