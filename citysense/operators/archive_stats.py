@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citysense.functions.time import parse_digest_time
@@ -97,3 +97,41 @@ def robust_spread(raw: DataFrame, k: float = 5.0) -> DataFrame:
     return (med.join(mad, "sensor_path").join(out, "sensor_path")
             .select("sensor_path", F.col("n").cast("bigint").alias("n"), "median", "mad",
                     F.col("n_outliers").cast("bigint").alias("n_outliers")))
+
+
+def silences(raw: DataFrame) -> DataFrame:
+    """Times between the sessions of each node, longest first, with the node's covered share of
+    the archive and its rank: the node that covers least comes first."""
+    sessions = cut_lineage(reporting_sessions(raw).select("node_id", "session_start", "session_end"))
+    archive_end = sessions.agg(F.max(F.unix_seconds("session_end")).alias("archive_end"))
+    of_node = Window.partitionBy("node_id").orderBy("session_start")
+    gaps = sessions.select("node_id", F.col("session_end").alias("silence_start"), F.lead("session_start").over(of_node).alias("silence_end")).where("silence_end is not null")
+    gaps = gaps.withColumn("silence_s", F.unix_seconds("silence_end") - F.unix_seconds("silence_start"))
+    longest = gaps.groupBy("node_id").agg(F.max("silence_s").alias("longest"))
+    start, end = F.unix_seconds("session_start"), F.unix_seconds("session_end")
+    covered = sessions.groupBy("node_id").agg(F.sum(end - start).alias("covered"), F.min(start).alias("first")).crossJoin(F.broadcast(archive_end))
+    nodes = covered.join(longest, "node_id", "left").select(
+        "node_id", F.try_divide("covered", F.col("archive_end") - F.col("first")).alias("covered_share"), F.coalesce("longest", F.lit(0)).alias("longest"))
+    ranked = with_global_position(nodes, [F.col("covered_share").asc_nulls_last(), F.col("longest").desc(), F.col("node_id").asc()], "node_rank")
+    rank = F.row_number().over(Window.partitionBy("node_id").orderBy(F.desc("silence_s"), "silence_start"))
+    return ranked.join(gaps.withColumn("silence_rank", rank), "node_id", "left").select(
+        "node_id", F.coalesce("silence_rank", F.lit(0)).alias("silence_rank"), "silence_start", "silence_end", "silence_s", "covered_share", F.col("node_rank").cast("int").alias("node_rank"))
+
+
+#: The sensors compared by `calibrate_particle_sensors`.
+PLANTOWER_PM25, ALPHASENSE_PM25 = "plantower.pmx70.pm2_5_atm", "alphasense.opc_n2.pm2_5"
+
+
+def calibrate_particle_sensors(raw: DataFrame, x_path: str = PLANTOWER_PM25, y_path: str = ALPHASENSE_PM25) -> DataFrame:
+    """The line that converts one sensor's daily means to another's, per node that has both.
+
+    Sums of a few numbers give each mean and each line, so tasks merge them in any order. Fewer
+    than 3 days, or x values that are all equal, give no line; equal y values give no r2."""
+    path = sensor_path_of(F.col("subsystem"), F.col("sensor"), F.col("parameter"))
+    values = raw.select("node_id", F.to_date(parse_digest_time(F.col("timestamp"))).alias("day"), path.alias("path"), reading_value(F.col("value_hrf"), F.col("parameter"), as_float=False).alias("value"))
+    values = values.where(F.col("path").isin(x_path, y_path) & F.col("day").isNotNull() & F.col("value").isNotNull())
+    pairs = values.groupBy("node_id", "day").agg(*[F.avg(F.when(F.col("path") == p, F.col("value"))).alias(c) for c, p in (("x", x_path), ("y", y_path))]).where("x is not null and y is not null")
+    fitted = (F.count("*") >= 3) & (F.min("x") < F.max("x"))
+    return pairs.groupBy("node_id").agg(
+        F.count("*").alias("n_days"), F.when(fitted, F.regr_slope("y", "x")).alias("slope"), F.when(fitted, F.regr_intercept("y", "x")).alias("intercept"),
+        F.when(fitted & (F.min("y") < F.max("y")), F.regr_r2("y", "x")).alias("r2"))

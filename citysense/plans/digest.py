@@ -125,6 +125,14 @@ def node_uptime_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.reporting_sessions(_raw_readings(spark, tables_dir))
 
 
+def session_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.silences(_raw_readings(spark, tables_dir))
+
+
+def particle_sensor_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.calibrate_particle_sensors(_raw_readings(spark, tables_dir))
+
+
 def stuck_sensor_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.stuck_runs(_raw_readings(spark, tables_dir))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citysense.operators import health as H
 from citysense.operators import reports as R
 from citysense.operators.enrich import parse_messages
 from citysense.plans import inputs
@@ -75,6 +76,18 @@ def cell_hourly_air_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.cell_hourly(enriched_rows(spark, tables_dir))
 
 
+def area_pm25_alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.alert_episodes(area_hourly_air_quality(spark, tables_dir))
+
+
+def area_daily_exposure_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.exposure_index(area_hourly_air_quality(spark, tables_dir))
+
+
+def least_exposure_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.least_exposure_routes(cell_hourly_air_quality(spark, tables_dir))
+
+
 def heat_island_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     paired = R.paired_readings(parse_wire_messages(spark, tables_dir),
                                inputs.nodes(spark, tables_dir), TEMPERATURE_PATH,
