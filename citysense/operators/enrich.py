@@ -15,7 +15,7 @@ from citysense.functions.wire import (
     WIRE_FIELDS, air_quality_filter, decode_payload, first_occurrence, float_from_text,
     json_ready, key_repeated, parse_wire_json, round_coordinate, round_reading, ts_from_text,
 )
-from citysense.operators.joins import broadcast_if_small
+from citysense.operators.joins import broadcast_if_small, left_join_dimension
 from citysense.settings import AIR_QUALITY_PATTERNS, OBSERVATION_COLUMNS
 
 
@@ -108,18 +108,19 @@ def enrich(readings: DataFrame, nodes: DataFrame, sensors: DataFrame,
     ``readings`` has ``ts, node_id, sensor_path, value_hrf`` (float). Each
     reading yields one row per node whose ``vsn`` equals its ``node_id``
     (a reused name multiplies it) or one row with NULL node columns. Both
-    dimensions are static and small, so they are broadcast after a size check
-    and the fact side is never shuffled. ``carry`` columns pass through.
+    dimensions are static and usually small: they are broadcast after a size check
+    and the fact side isn't shuffled. For a larger node registry, nodes that send a
+    large share of the readings are spread over several tasks. ``carry`` columns pass through.
     """
     node_dim = node_dimension(nodes)
     sensor_dim = sensor_dimension(sensors)
     if broadcast_dims:
-        node_dim = broadcast_if_small(node_dim)
         sensor_dim = broadcast_if_small(sensor_dim)
     r = readings.select(*carry, "ts", "node_id", "sensor_path",
                         round_reading(F.col("value_hrf")).alias("value_hrf"))
-    joined = (r.join(node_dim, r["node_id"] == node_dim["vsn"], "left")
-              .join(sensor_dim, "sensor_path", "left"))
+    located = (left_join_dimension(r, "node_id", node_dim, "vsn") if broadcast_dims
+               else r.join(node_dim, r["node_id"] == node_dim["vsn"], "left"))
+    joined = located.join(sensor_dim, "sensor_path", "left")
     return joined.select(*OBSERVATION_COLUMNS, *carry)
 
 

@@ -4,7 +4,9 @@ import brute
 from pyspark.sql import functions as F
 from tables import rows, topic_rows
 
+from citysense.operators.joins import busy_keys, left_join_dimension
 from citysense.plans import observations as O
+from citysense.settings import BROADCAST_MAX_ROWS_SETTING
 
 
 def _expected(tables_dir):
@@ -56,3 +58,24 @@ def test_flagship_plan_broadcasts_and_stays_in_jvm(spark, small):
     assert "SortMergeJoin" not in plan
     assert "EvalPython" not in plan
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,obs-stream)]" in plan
+
+
+def test_busy_node_is_spread_over_tasks(spark):
+    # Readings and nodes made up for the test: one node sends a third of the rows.
+    rows = spark.createDataFrame([("busy" if i % 3 == 0 else f"n{i}", i) for i in range(6000)] + [(None, -1)], "node_id string, i int")
+    nodes = spark.createDataFrame([(f"n{i}", i) for i in range(3000)] + [("busy", 1), ("busy", 2), (None, 3)], "vsn string, at int")
+    plain = rows.join(nodes, rows["node_id"] == nodes["vsn"], "left")
+    spark.conf.set(BROADCAST_MAX_ROWS_SETTING, "100")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert busy_keys(rows, "node_id") == ["busy"]
+        joined = left_join_dimension(rows, "node_id", nodes, "vsn")
+        assert joined.columns == plain.columns
+        assert collections.Counter(map(tuple, joined.collect())) == collections.Counter(map(tuple, plain.collect()))
+        held = joined.where("node_id = 'busy'").groupBy(F.spark_partition_id()).count().collect()
+        assert len(held) > 4 and max(r["count"] for r in held) < 2000
+    finally:
+        spark.conf.unset(BROADCAST_MAX_ROWS_SETTING)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
