@@ -25,7 +25,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citysense.llm.arrow_text import mix, slices
@@ -182,10 +182,14 @@ def _judged(families: DataFrame, near: Nearness, kept: Callable[[DataFrame, str]
 def _split(judged: DataFrame, near: Nearness) -> DataFrame:
     """Smaller families of members that differ from the common text in one shingle alike, where
     not all link already. Linked sets share one of their first differences, as many as linked
-    sets may differ in and one more. Of families with the same members one is enough."""
-    first = F.slice(F.sort_array("apart"), F.lit(1), (near.may_differ() + 1).cast("int"))
+    sets may differ in and one more. This holds in any order; here the rarest in the family come
+    first, so the new families are small. Of families with the same members one is enough."""
     open_families = judged.groupBy("family").agg(F.min("links").alias("all"), F.count("*").alias("members")).where("not all and members > 1").select("family")
-    keys = judged.join(open_families, "family").select("family", "doc", "links", F.explode(first).alias("shingle")).withColumn("key", F.xxhash64("family", "shingle"))
+    told = judged.join(open_families, "family").select("family", "doc", "size", "links", F.explode("apart").alias("shingle"))
+    counted = told.withColumn("count", F.count("*").over(Window.partitionBy("family", "shingle")))
+    rarest = F.slice(F.array_sort(F.collect_list(F.struct("count", "shingle"))), F.lit(1), (near.may_differ() + 1).cast("int"))
+    first = counted.groupBy("family", "doc", "size", "links").agg(rarest.alias("rarest"))
+    keys = first.select("family", "doc", "links", F.explode(F.filter("rarest", lambda s: s["count"] > 1)).alias("s")).withColumn("key", F.xxhash64("family", "s.shingle"))
     member = F.xxhash64("doc")
     alike = keys.groupBy("key").agg(F.count("*").alias("members"), F.min("links").alias("all"), F.bit_xor(member).alias("x"), F.sum(member.cast("decimal(38,0)")).alias("y"))
     alike = alike.where("members > 1 and not all").groupBy("x", "y").agg(F.min("key").alias("key")).select("key")
