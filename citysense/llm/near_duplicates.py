@@ -15,7 +15,8 @@ such difference links to every member that it can link to at all. Two others can
 their differences have a shingle in common: otherwise the differences add up, and the first
 member would be nearer to both. So the members are grouped again by those shingles. A shingle
 that most members have belongs to the common text, so these groups are half as large at most,
-and soon none is left. The work stays in proportion to the members, and no link is lost.
+and soon none is left. A group whose members are all connected by links already needs no more
+comparison. The work stays in proportion to the members, and no link is lost.
 """
 
 from __future__ import annotations
@@ -181,18 +182,19 @@ def _judged(families: DataFrame, near: Nearness, kept: Callable[[DataFrame, str]
 
 def _split(judged: DataFrame, near: Nearness) -> DataFrame:
     """Smaller families of members that differ from the common text in one shingle alike, where
-    not all link already. Linked sets share one of their first differences, as many as linked
+    not all are in one `component` of the links found so far. Linked sets share one of their first differences, as many as linked
     sets may differ in and one more. This holds in any order; here the rarest in the family come
     first, so the new families are small. Of families with the same members one is enough."""
-    open_families = judged.groupBy("family").agg(F.min("links").alias("all"), F.count("*").alias("members")).where("not all and members > 1").select("family")
-    told = judged.join(open_families, "family").select("family", "doc", "size", "links", F.explode("apart").alias("shingle"))
+    several = [F.min("component").alias("low"), F.max("component").alias("high")]
+    open_families = judged.groupBy("family").agg(*several).where("low < high").select("family")
+    told = judged.join(open_families, "family").select("family", "doc", "size", "component", F.explode("apart").alias("shingle"))
     counted = told.withColumn("count", F.count("*").over(Window.partitionBy("family", "shingle")))
     rarest = F.slice(F.array_sort(F.collect_list(F.struct("count", "shingle"))), F.lit(1), (near.may_differ() + 1).cast("int"))
-    first = counted.groupBy("family", "doc", "size", "links").agg(rarest.alias("rarest"))
-    keys = first.select("family", "doc", "links", F.explode(F.filter("rarest", lambda s: s["count"] > 1)).alias("s")).withColumn("key", F.xxhash64("family", "s.shingle"))
+    first = counted.groupBy("family", "doc", "size", "component").agg(rarest.alias("rarest"))
+    keys = first.select("family", "doc", "component", F.explode(F.filter("rarest", lambda s: s["count"] > 1)).alias("s")).withColumn("key", F.xxhash64("family", "s.shingle"))
     member = F.xxhash64("doc")
-    alike = keys.groupBy("key").agg(F.count("*").alias("members"), F.min("links").alias("all"), F.bit_xor(member).alias("x"), F.sum(member.cast("decimal(38,0)")).alias("y"))
-    alike = alike.where("members > 1 and not all").groupBy("x", "y").agg(F.min("key").alias("key")).select("key")
+    alike = keys.groupBy("key").agg(*several, F.bit_xor(member).alias("x"), F.sum(member.cast("decimal(38,0)")).alias("y"))
+    alike = alike.where("low < high").groupBy("x", "y").agg(F.min("key").alias("key")).select("key")
     return keys.join(alike, "key").select("key", "family", "doc").join(judged, ["family", "doc"]).select(F.col("key").alias("family"), "doc", "size", "apart", F.lit(True).alias("several"))
 
 
@@ -227,11 +229,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         judged = kept(_judged(families, near, lambda rows, name: kept(rows, f"{name}-{level}")), f"judged-{level}")
         found = judged.where("links and doc <> center").select(F.col("center").alias("a"), F.col("doc").alias("b"))
         links = found if links is None else links.union(found)
-        families = kept(_split(judged, near), f"families-{level}")
+        joined = kept(components(links), f"components-{level}")
+        placed = judged.join(broadcast_if_small(joined), F.col("doc") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc")).drop("node")
+        families = kept(_split(placed, near), f"families-{level}")
         if families.isEmpty():
             break
         level += 1
-    joined = kept(components(links), "components")
     grown = first_of.join(joined, first_of["first"] == joined["node"], "left").select("doc_id", F.coalesce("component", "first").alias("component"))
     return index.select("doc_id", "n_shingles").join(grown.select("doc_id", "component"), "doc_id", "left").select(
         F.col("doc_id").alias(key), "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
