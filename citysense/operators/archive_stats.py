@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citysense.functions.time import parse_digest_time
-from citysense.operators.digest import reading_value, sensor_path_of
+from citysense.operators.digest import reading_value, sensor_path_of, typed_readings
 from citysense.operators.joins import broadcast_if_small
 from citysense.operators.sequence import (
     weighted_group_median, with_global_position, with_segment_ids,
 )
+from citysense.operators.spatial import nearest_peers
 from citysense.session import cut_lineage
 from citysense.sources.digest import READING_COLUMNS
 
@@ -135,3 +136,30 @@ def calibrate_particle_sensors(raw: DataFrame, x_path: str = PLANTOWER_PM25, y_p
     return pairs.groupBy("node_id").agg(
         F.count("*").alias("n_days"), F.when(fitted, F.regr_slope("y", "x")).alias("slope"), F.when(fitted, F.regr_intercept("y", "x")).alias("intercept"),
         F.when(fitted & (F.min("y") < F.max("y")), F.regr_r2("y", "x")).alias("r2"))
+
+
+#: Nodes that a node is compared with, and the size below which a bias or slope is only rounding.
+NEIGHBOURS = 5
+LEAST_DRIFT = 1e-9
+
+
+def sensor_drift(raw: DataFrame, nodes: DataFrame) -> DataFrame:
+    """How far each sensor's daily means lie from those of the same sensor on neighbouring nodes.
+
+    ``bias`` is the mean difference from the median of the neighbours that report on a day, and
+    ``drift_per_day`` the slope of its least-squares line, NULL with fewer than three days. Readings
+    are reduced to daily means first, so only those are joined with the neighbours."""
+    places = nodes.where("lat is not null and lon is not null").select("node_id", F.col("lat").cast("double").alias("lat"), F.col("lon").cast("double").alias("lon"))
+    values = typed_readings(raw).where("ts is not null and sensor_path is not null and value is not null")
+    day = F.floor(F.col("ts") / 86400).alias("day")
+    means = values.groupBy("node_id", "sensor_path", day).agg(F.avg("value").alias("mean"))
+    means = cut_lineage(means.join(broadcast_if_small(places.select("node_id")), "node_id", "left_semi"))
+    located = means.select("sensor_path", "node_id").distinct().join(broadcast_if_small(places), "node_id")
+    peers = nearest_peers(located, "sensor_path", NEIGHBOURS)
+    theirs = means.select("sensor_path", F.col("node_id").alias("peer_id"), "day", F.col("mean").alias("peer_mean"))
+    usual = peers.join(theirs, ["sensor_path", "peer_id"]).groupBy("sensor_path", "node_id", "day").agg(F.median("peer_mean").alias("usual"))
+    apart = means.join(usual, ["sensor_path", "node_id", "day"]).withColumn("apart", F.col("mean") - F.col("usual"))
+    slope = F.when(F.count("*") >= 3, F.regr_slope("apart", F.col("day").cast("double")))
+    whole = lambda c: F.when(F.abs(c) < LEAST_DRIFT, 0.0).otherwise(c)
+    return apart.groupBy("node_id", "sensor_path").agg(F.count("*").alias("n_days"), F.avg("apart").alias("bias"), slope.alias("drift_per_day")).select(
+        "node_id", "sensor_path", "n_days", whole(F.col("bias")).alias("bias"), whole(F.col("drift_per_day")).alias("drift_per_day"))

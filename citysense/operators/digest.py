@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from citysense.functions.time import parse_digest_time
 from citysense.functions.wire import plain_double_from_text, plain_float_from_text
 from citysense.operators.joins import broadcast_if_small
-from citysense.settings import CHUNK_WIDTH, DIGEST_MISSING
+from citysense.session import cut_lineage
+from citysense.settings import CHUNK_WIDTH, DIGEST_MISSING, OBSERVATION_COLUMNS
 
 FAR_FUTURE = "9999-12-31 00:00:00"
 
@@ -186,3 +187,19 @@ def window_audit(raw: DataFrame, start, end) -> DataFrame:
         F.count(F.when((F.col("t") >= s) & (F.col("t") <= e), 1)).alias("n_inside"),
         F.count(F.when(F.col("t") > e, 1)).alias("n_after"),
         F.count(F.when(F.col("t").isNull(), 1)).alias("n_unparsed"))
+
+
+def merge_histories(archive: DataFrame, stream: DataFrame) -> DataFrame:
+    """Observations of both inputs without counting a measurement twice, with their ``source``.
+
+    A measurement is what one node's sensor told at one time (vsn, sensor_path, ts). The archive's
+    version replaces the stream's, whatever the values; equal rows count once. Rows of unknown nodes
+    can't be matched, so all of them are kept."""
+    named = F.col("vsn").isNotNull()
+    both = cut_lineage(archive.select(*OBSERVATION_COLUMNS, F.lit("archive").alias("source"))
+                       .unionByName(stream.select(*OBSERVATION_COLUMNS, F.lit("stream").alias("source"))))
+    known = both.where(named).distinct()
+    archived = F.col("source") == "archive"
+    measured = known.where(archived).select("vsn", "sensor_path", "ts").distinct()
+    added = known.where(~archived).join(measured, ["vsn", "sensor_path", "ts"], "left_anti")
+    return known.where(archived).unionByName(added).unionByName(both.where(~named))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +49,17 @@ def exposure_index(hourly: DataFrame) -> DataFrame:
     return daily.withColumn("exposure_index", sum((F.col(f"{name}_ratio") for name, _ in levels), F.lit(0.0)))
 
 
+def _grid_days(cells: DataFrame, path: str) -> DataFrame:
+    """Days with a value of one sensor inside the city's grid: day, cells. Each cell with a value has
+    its place, and the sum and number of its hourly means. The grid bounds the size of a day."""
+    (south, north), (west, east) = GRID
+    place = [F.round(F.col(c) * 100).cast("int").alias(c) for c in ("lat", "lon")]
+    inside = cells.where((F.col("sensor_path") == path) & F.col("avg_value").isNotNull()).select(*place, "avg_value", F.to_date(F.timestamp_seconds("hour_start")).alias("day"))
+    inside = inside.where(F.col("lat").between(south, north) & F.col("lon").between(west, east))
+    costs = inside.groupBy("day", "lat", "lon").agg(F.sum("avg_value").alias("total"), F.count("*").alias("n"))
+    return costs.groupBy("day").agg(F.collect_list(F.struct("lat", "lon", "total", "n")).alias("cells"))
+
+
 def _cheapest_routes(costs: dict[tuple[int, int], float], default: float) -> dict[tuple[int, int], tuple[float, tuple[int, int] | None]]:
     """For each cell of the grid the least sum of costs on the way from the centre, and the cell before it."""
     (south, north), (west, east) = GRID
@@ -72,12 +84,7 @@ def least_exposure_routes(cells: DataFrame, path: str = PM25_PATH) -> DataFrame:
     ``cells`` has lat, lon, sensor_path, hour_start and avg_value. A route moves by one cell north,
     south, east or west. A cell without a value that day costs the mean of all values of the day,
     and a negative cost counts as 0. Days are spread over the tasks; the grid bounds a day's size."""
-    (south, north), (west, east) = GRID
-    place = [F.round(F.col(c) * 100).cast("int").alias(c) for c in ("lat", "lon")]
-    inside = cells.where((F.col("sensor_path") == path) & F.col("avg_value").isNotNull()).select(*place, "avg_value", F.to_date(F.timestamp_seconds("hour_start")).alias("day"))
-    inside = inside.where(F.col("lat").between(south, north) & F.col("lon").between(west, east))
-    costs = inside.groupBy("day", "lat", "lon").agg(F.sum("avg_value").alias("total"), F.count("*").alias("n"))
-    days = costs.groupBy("day").agg(F.collect_list(F.struct("lat", "lon", "total", "n")).alias("cells"))
+    days = _grid_days(cells, path)
 
     def routes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -94,3 +101,40 @@ def least_exposure_routes(cells: DataFrame, path: str = PM25_PATH) -> DataFrame:
                 yield pd.DataFrame(rows, columns=["day", "lat", "lon", "exposure", "route"])
 
     return days.mapInPandas(routes, "day date, lat double, lon double, exposure double, route array<struct<lat: double, lon: double>>")
+
+
+def _nearness(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    """1 / d² for every two cells of the grid, d being the angle between them; 0 for a cell itself."""
+    a, b = np.radians(lat), np.radians(lon)
+    half = np.sin((a[:, None] - a) / 2) ** 2 + np.cos(a)[:, None] * np.cos(a) * np.sin((b[:, None] - b) / 2) ** 2
+    np.fill_diagonal(half, 1)
+    near = (2 * np.arcsin(np.sqrt(half))) ** -2
+    np.fill_diagonal(near, 0)
+    return near
+
+
+def city_map(cells: DataFrame, path: str = PM25_PATH) -> DataFrame:
+    """Daily value of a contaminant in every cell of the city's grid: day, lat, lon, measured,
+    estimated, pm25.
+
+    ``cells`` has lat, lon, sensor_path, hour_start and avg_value. The estimate is the mean of all
+    other cells measured that day, weighted by 1 / distance²; it never uses the cell's own value, so
+    measured - estimated tells the map's error. Days are spread over the tasks."""
+    def maps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        (south, north), (west, east) = GRID
+        lat, lon = (c.ravel() for c in np.meshgrid(np.arange(south, north + 1), np.arange(west, east + 1), indexing="ij"))
+        near = _nearness(lat / 100, lon / 100)
+        for batch in batches:
+            for day, known in zip(batch["day"], batch["cells"]):
+                at = np.array([(c["lat"] - south) * (east - west + 1) + c["lon"] - west for c in known])
+                values = np.array([c["total"] / c["n"] for c in known])
+                measured = np.full(len(lat), np.nan)
+                measured[at] = values
+                weights = near[:, at]
+                others = weights.sum(axis=1)
+                estimated = np.where(others > 0, weights @ values / np.where(others > 0, others, 1), np.nan).clip(values.min(), values.max())
+                table = pd.DataFrame({"day": day, "lat": lat / 100, "lon": lon / 100, "measured": measured, "estimated": estimated,
+                                      "pm25": np.where(np.isnan(measured), estimated, measured)})
+                yield table.astype(object).where(table.notna(), None)
+
+    return _grid_days(cells, path).mapInPandas(maps, "day date, lat double, lon double, measured double, estimated double, pm25 double")

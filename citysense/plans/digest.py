@@ -160,6 +160,19 @@ def digest_stream_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
                     nd.alias("n_digest"), ns.alias("n_stream"), (nd - ns).alias("difference"))
 
 
+def unified_observation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive and stream as one observations table, stored in time chunks."""
+    from citysense.plans.observations import enriched_rows
+
+    path = scratch_path(spark, "history")
+    write_time_chunked(D.merge_histories(backfill_rows(spark, tables_dir), enriched_rows(spark, tables_dir)), path)
+    return spark.read.parquet(path).drop("chunk")
+
+
+def sensor_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.sensor_drift(_raw_readings(spark, tables_dir), inputs.nodes(spark, tables_dir))
+
+
 # Dimension loading -----------------------------------------------------------
 
 def _copy_table(df: DataFrame, path: str) -> None:

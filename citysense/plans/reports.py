@@ -88,6 +88,10 @@ def least_exposure_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.least_exposure_routes(cell_hourly_air_quality(spark, tables_dir))
 
 
+def pm25_city_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.city_map(cell_hourly_air_quality(spark, tables_dir))
+
+
 def heat_island_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     paired = R.paired_readings(parse_wire_messages(spark, tables_dir),
                                inputs.nodes(spark, tables_dir), TEMPERATURE_PATH,

@@ -55,3 +55,16 @@ def test_calibration_needs_three_days_and_a_spread(spark):
             *days("same y", [("1", "4"), ("2", "4"), ("3", "4")]), *days("one sensor", [("1", "NA")])]
     got = {r.node_id: tuple(r)[1:] for r in calibrate_particle_sensors(spark.createDataFrame(rows, "timestamp string, node_id string, subsystem string, sensor string, parameter string, value_raw string, value_hrf string")).collect()}
     assert got == {"line": (3, 2.0, 1.0, 1.0), "two": (2, None, None, None), "same x": (3, None, None, None), "same y": (3, 0.0, 4.0, None)}
+
+
+def test_city_map_estimates_without_the_cells_own_values(spark):
+    schema = "lat double, lon double, sensor_path string, hour_start bigint, avg_value double"
+    at = lambda day, a, o, v: (a, o, H.PM25_PATH, day * 86400, v)
+    rows = [at(0, 41.70, -87.70, 5.0), at(0, 41.70, -87.70, 7.0), at(0, 41.72, -87.70, -2.0), at(0, 40.0, -87.7, 900.0), at(1, 41.80, -87.60, 3.0), at(2, 41.80, -87.60, None)]
+    got = {(r.day.day, r.lat, r.lon): (r.measured, r.estimated, r.pm25) for r in H.city_map(spark.createDataFrame(rows, schema)).collect()}
+    cells = (H.GRID[0][1] - H.GRID[0][0] + 1) * (H.GRID[1][1] - H.GRID[1][0] + 1)
+    assert len(got) == 2 * cells
+    assert got[1, 41.70, -87.70] == (6.0, -2.0, 6.0) and got[1, 41.72, -87.70] == (-2.0, 6.0, -2.0)
+    measured, estimated, shown = got[1, 41.71, -87.70]
+    assert measured is None and abs(estimated - 2.0) < 1e-6 and shown == estimated
+    assert got[2, 41.80, -87.60] == (3.0, None, 3.0) and got[2, 41.65, -87.93] == (None, 3.0, 3.0)
