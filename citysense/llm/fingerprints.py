@@ -2,9 +2,9 @@
 
 A stretch of 16 bytes is an anchor when the smallest of its inner 8-byte strings, by hash,
 lies at its first or last place. Whether a stretch is an anchor depends on its own bytes
-alone, so an edit moves no anchor that it doesn't touch. A fingerprint lists the 64 anchors
-with the smallest hashes in text order; comparing two lists tells how much text they share
-in the same order.
+alone, so an edit moves no anchor that it doesn't touch. A fingerprint lists the anchors with the
+smallest hashes in text order: 64, or one in 32 in a text with more than 2,048. Comparing two lists
+tells how much text they share in the same order, also when that is a small part of a long text.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from citysense.llm.arrow_text import mix
 
 ANCHOR, INNER = 16, 8
-KEPT = 64
+#: Anchors kept: at least KEPT, if there are as many, and one in SHARE.
+KEPT, SHARE = 64, 32
 
 
 def fingerprint(text: str | None) -> str:
@@ -42,19 +43,20 @@ def fingerprint(text: str | None) -> str:
         whole = mix(np.cumsum(mix(padded + np.arange(len(padded), dtype=np.uint64)))[-1:] + np.uint64(len(raw)))
         hashes = (whole >> np.uint64(32)).astype(np.uint32)
     _, first = np.unique(hashes, return_index=True)
-    return hashes[np.sort(first[:KEPT])].astype(">u4").tobytes().hex()
+    return hashes[np.sort(first[:max(KEPT, len(first) // SHARE)])].astype(">u4").tobytes().hex()
 
 
 def likeness(a: str, b: str) -> float:
     """Share of text that two fingerprints have in common, in order: 0 to 1.
 
-    The smallest anchors of both together are a fair sample of all their anchors. Those found
-    in both, on the longest run that keeps the order, give the share of the union, and from it
-    twice the common part over the sum of both."""
+    Up to the hash where the shorter selection ends, both list all their anchors, which is a fair
+    sample of the texts. Those found in both, on the longest run that keeps the order, give the
+    share of the union, and from it twice the common part over the sum of both."""
     if a == b:
         return 1.0
     x, y = ([f[i:i + 8] for i in range(0, len(f), 8)] for f in (a, b))
-    sample = set(sorted({*x, *y})[:KEPT])
+    ends_at = min((max(f) for f in (x, y) if len(f) >= KEPT), default="g")  # "g": after all hex digits
+    sample = {h for h in {*x, *y} if h <= ends_at}
     place = {h: i for i, h in enumerate(y) if h in sample}
     ends: list[int] = []
     for i in (place[h] for h in x if h in place):
@@ -64,6 +66,7 @@ def likeness(a: str, b: str) -> float:
 
 
 def add_fingerprint(text: Column) -> Column:
+    """Fingerprints of a text column (see ``fingerprint``); null texts count as empty."""
     @F.pandas_udf("string")
     def made(texts: pd.Series) -> pd.Series:
         return texts.map(fingerprint)
@@ -72,6 +75,7 @@ def add_fingerprint(text: Column) -> Column:
 
 
 def compare_fingerprints(a: Column, b: Column) -> Column:
+    """Likeness of two fingerprint columns, 0 to 1; a null fingerprint counts as an empty text's."""
     @F.pandas_udf("double")
     def compared(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([likeness(x or "", y or "") for x, y in zip(left, right)], dtype="float64")
