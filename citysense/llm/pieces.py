@@ -8,8 +8,8 @@ Merges never cross a place where no piece of the vocabulary has the two characte
 side after a letter, such as before a space. Texts are cut there, and each distinct stretch
 is merged once and remembered. The memory is emptied when it reaches a fixed size.
 
-In every Arrow batch some whole texts are also encoded and decoded by the sentencepiece
-library; a difference is an error.
+The sentencepiece library encodes every distinct stretch too when it is first merged, and in every
+Arrow batch some whole texts; a difference is an error.
 """
 
 from __future__ import annotations
@@ -46,6 +46,7 @@ class MergeVocabulary:
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids):
             raise ValueError("pieces that reach over a space aren't supported")
         self.shown = [p.replace(SPACE, " ") for p in self.pieces]
+        self.library = library
         self.known: dict[str, tuple[str, int, str]] = {}
 
     def merge(self, text: str) -> list[int]:
@@ -95,6 +96,9 @@ class MergeVocabulary:
                 if len(known) >= REMEMBERED:
                     known.clear()
                 ids = self.merge(part)
+                # The library puts a space before a text, so a space alone can't be given to it.
+                if part != SPACE and ids != self.library.encode(part[1:].replace(SPACE, " ")):
+                    raise ValueError(f"ids differ from the sentencepiece library's: {part[:80]!r}")
                 found = known[part] = (",".join(map(str, ids)), len(ids), self.spell(ids))
             out.append(found)
         return out
