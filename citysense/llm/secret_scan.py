@@ -33,6 +33,7 @@ ALPHABETS = [
     ("^[0-9a-f]+$", "0123456789abcdef"),
     ("^[0-9A-F]+$", "0123456789ABCDEF"),
     ("^[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    ("^[A-Za-z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     ("^[A-Za-z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"),
     ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"),
 ]
@@ -126,11 +127,11 @@ def _band(length: Column) -> Column:
 
 
 def _candidates(text: Column, known: Column) -> Column:
-    """Long strings with letters and digits that touch no known span: start, end, band, level."""
+    """Long strings with letters that touch no known span: start, end, band, level."""
     far = F.transform(_located(text, _CANDIDATE, "random"), lambda s: F.struct(s["start"], s["end"], F.substring(text, s["start"] + 1, s["end"] - s["start"]).alias("token")))
-    mixed = F.filter(far, lambda s: s["token"].rlike("[0-9]") & s["token"].rlike("[A-Za-z]")
+    lettered = F.filter(far, lambda s: s["token"].rlike("[A-Za-z]")
                      & ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    return F.transform(mixed, lambda s: F.struct(
+    return F.transform(lettered, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), _band(s["end"] - s["start"]).alias("band"),
         F.floor(-F.log10(_randomness(s["token"])) * FINENESS).cast("int").alias("level")))
 
