@@ -47,6 +47,7 @@ class MergeVocabulary:
             raise ValueError("pieces that reach over a space aren't supported")
         self.shown = [p.replace(SPACE, " ") for p in self.pieces]
         self.library = library
+        self.unchecked: list[tuple[str, list[int]]] = []
         self.known: dict[str, tuple[str, int, str]] = {}
 
     def merge(self, text: str) -> list[int]:
@@ -96,13 +97,20 @@ class MergeVocabulary:
                 if len(known) >= REMEMBERED:
                     known.clear()
                 ids = self.merge(part)
-                # The library puts a space before a text, so a space alone can't be given to it.
-                if part != SPACE and ids != self.library.encode(part[1:].replace(SPACE, " ")):
-                    raise ValueError(f"ids differ from the sentencepiece library's: {part[:80]!r}")
+                self.unchecked.append((part, ids))
                 found = known[part] = (",".join(map(str, ids)), len(ids), self.spell(ids))
             out.append(found)
         return out
 
+    def check_new(self) -> None:
+        """Compare the stretches merged since the last call with the library, all in one call."""
+        # The library puts a space before a text, so a space alone can't be given to it.
+        new, self.unchecked = [(part, ids) for part, ids in self.unchecked if part != SPACE], []
+        expected = self.library.encode([part[1:].replace(SPACE, " ") for part, _ in new], num_threads=1)
+        for (part, ids), right in zip(new, expected):
+            if ids != right:
+                raise ValueError(f"ids differ from the sentencepiece library's: {part[:80]!r}")
+
     def encode(self, text: str) -> list[int]:
         return [int(i) for ids, _, _ in self.stretches(text) for i in ids.split(",")]
 
@@ -156,6 +164,7 @@ def encode_pieces(text: Column, model_path: str) -> Column:
             for text in texts:
                 parts = vocabulary.stretches(text)
                 rows.append((",".join([p[0] for p in parts]), sum([p[1] for p in parts]), "".join([p[2] for p in parts]).removeprefix(" ")))
+            vocabulary.check_new()
             _compare(library, texts, rows)
             yield pd.DataFrame(rows, columns=["ids", "n_ids", "decoded"])
 
