@@ -7,6 +7,10 @@ equal in both.
 So documents are grouped by equal segments, and only members of a group can link. A line that
 many documents share puts nobody in one group, because segments mix shingles from everywhere.
 
+Many groups hold texts that have little more than one short segment in common. A bit sketch of
+each set, far smaller than the set, tells at least how many shingles two sets differ in. Members
+that it proves too far apart are separated before any sets are moved.
+
 Groups of near copies can be large, so their members aren't compared with each other. Each is
 compared with one member: overlaps are counted for each fragment of the order and summed for
 each pair. From then on a member is known by the shingles in which it differs from the group's
@@ -39,6 +43,8 @@ from citysense.session import scratch_path
 MOST_WITH_GAPS = 24
 #: Fragments for which overlaps are counted separately.
 COUNTED_FRAGMENTS = 4
+#: Sketches are compared in groups up to this size; larger ones go on with all their members.
+SKETCHED_MEMBERS = 4096
 
 
 class Nearness:
@@ -105,6 +111,44 @@ def segment_marks(shingles: np.ndarray, near: Nearness) -> np.ndarray:
     return np.concatenate(marks) if marks else np.zeros(0, np.uint64)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of at least 2 bits a shingle, whether an odd number of shingles falls on it.
+
+    A shingle that only one of two sets has changes one bit, so sets differ in at least as many
+    shingles as their sketches do in bits. This also holds after halving both with `_folded`."""
+    bits = max(1 << int(2 * len(shingles) - 1).bit_length(), 64) if len(shingles) else 64
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def _folded(sketch: np.ndarray, words: int) -> np.ndarray:
+    while len(sketch) > words:
+        sketch = sketch[:len(sketch) // 2] ^ sketch[len(sketch) // 2:]
+    return sketch
+
+
+def sketched_pairs(sizes: np.ndarray, sketches: list[np.ndarray], near: Nearness) -> list[tuple[int, int]]:
+    """Divide a group into families, given as pairs (leader, member) of places in the group. Two
+    members that link are in one family.
+
+    Whoever is near no leader so far becomes one. A family takes all whose sketch is so close to
+    the leader's that they could link to someone near the leader."""
+    words = min(map(len, sketches))
+    rows = np.array([_folded(s, words) for s in sketches])
+    leaders, found, close = np.zeros(0, np.int64), [], set()
+    for at, size in enumerate(sizes):
+        apart = np.bitwise_count(rows[leaders] ^ rows[at]).sum(axis=1, dtype=np.int64)
+        theirs = sizes[leaders]
+        between = np.minimum(theirs, size) * near.union // near.common
+        linkable = apart <= (theirs + size) * near.spared // near.weight
+        reached = apart <= (theirs + between) * near.spared // near.weight + (size + between) * near.spared // near.weight
+        found += [(int(leader), at) for leader in leaders[linkable | reached]]
+        close.update(leaders[linkable].tolist())
+        if not linkable.any():
+            leaders = np.append(leaders, at)
+    return [(leader, member) for leader, member in found if leader in close]
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     offsets = np.zeros(len(arrays) + 1, np.int32)
     np.cumsum([len(a) for a in arrays], out=offsets[1:])
@@ -119,7 +163,8 @@ def _shingle_index(batches: Iterator[pa.RecordBatch], words: int, near: Nearness
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
             pa.array([a.to_bytes(8) + b.to_bytes(8) for a, b in sums], pa.binary()), _lists([segment_marks(s, near) for s in sets]),
-        ], names=["doc_id", "n_shingles", "set_hash", "marks"])
+            pa.array([parity_sketch(s).tobytes() for s in sets], pa.binary()),
+        ], names=["doc_id", "n_shingles", "set_hash", "marks", "sketch"])
 
 
 def _fragments(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -138,6 +183,24 @@ def _led(groups: DataFrame) -> DataFrame:
     return groups.join(leaders.select("key", "leader"), "key").where("leader < doc").select("leader", "doc").distinct()
 
 
+def _near_pairs(pairs: DataFrame, index: DataFrame, near: Nearness) -> DataFrame:
+    """The pairs of `_led`, without members whose sketches prove that they link to nobody there.
+    Groups whose members aren't near the leader but may be near each other get further leaders."""
+    def divided(group: pa.Table) -> pa.Table:
+        group = group.sort_by("doc")
+        docs = group.column("doc").to_numpy()
+        sketches = [np.frombuffer(s, np.uint64) for s in group.column("sketch").to_pylist()]
+        found = np.array(sketched_pairs(group.column("size").to_numpy(), sketches, near), np.int64).reshape(-1, 2)
+        return pa.table({"leader": docs[found[:, 0]], "doc": docs[found[:, 1]]})
+
+    counted = pairs.join(pairs.groupBy("leader").agg(F.count("*").alias("partners")), "leader")
+    few = F.col("partners") < SKETCHED_MEMBERS
+    small = counted.where(few).select("leader", "doc")
+    members = small.union(small.select("leader", F.col("leader").alias("doc")).distinct())
+    sketched = members.join(index.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"), "sketch"), "doc")
+    return sketched.groupBy("leader").applyInArrow(divided, "leader long, doc long").union(counted.where(~few).select("leader", "doc")).distinct()
+
+
 def _families(pairs: DataFrame, segments: DataFrame) -> DataFrame:
     """Leaders and their partners with the shingles in which they differ from the leader: family,
     doc, size, apart, and whether there are several partners. Overlaps are taken fragment by fragment and put together for each pair."""
@@ -214,14 +277,14 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         return spark.read.parquet(f"{base}/{name}")
 
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    index = kept(texts.mapInArrow(lambda batches: _shingle_index(batches, words, near), "doc_id long, n_shingles long, set_hash binary, marks array<long>"), "index")
+    index = kept(texts.mapInArrow(lambda batches: _shingle_index(batches, words, near), "doc_id long, n_shingles long, set_hash binary, marks array<long>, sketch binary"), "index")
     filled = index.where("n_shingles > 0")
     classes = filled.groupBy("set_hash").agg(F.min("doc_id").alias("first"))
     first_of = kept(filled.select("doc_id", "set_hash").join(classes, "set_hash").select("doc_id", "first"), "classes")
     groups = (
         filled.select("doc_id", "marks").join(broadcast_if_small(first_of.where("doc_id = first").select("doc_id")), "doc_id")
         .select(F.explode("marks").alias("key"), F.col("doc_id").alias("doc")))
-    pairs = kept(_led(groups), "pairs")
+    pairs = kept(_near_pairs(kept(_led(groups), "led"), index, near), "pairs")
     wanted = pairs.select(F.col("doc").alias("doc_id")).union(pairs.select("leader")).distinct()
     segments = kept(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi").mapInArrow(lambda batches: _fragments(batches, words), "doc long, fragment int, shingles array<long>"), "segments")
     families, links, level = kept(_families(pairs, segments), "families"), None, 0
