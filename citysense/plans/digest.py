@@ -55,8 +55,11 @@ def read_digest_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def convert_digest_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed readings written once as a Parquet table partitioned by chunk."""
-    typed = D.typed_readings(_raw_readings(spark, tables_dir))
+    """Typed readings written once as a Parquet table partitioned by chunk.
+
+    Well compressed files hold far more rows than a task can sort in memory, so the rows are
+    first spread over tasks by their size."""
+    typed = D.typed_readings(_raw_readings(spark, tables_dir).hint("rebalance", "timestamp", "node_id"))
     path = scratch_path(spark, "digest-typed")
     (typed.sortWithinPartitions("chunk", "ts").write.mode("overwrite")
      .partitionBy("chunk").parquet(path))

@@ -313,3 +313,18 @@ def test_digest_without_readings(spark, tmp_dir):
     none = spark.createDataFrame([], ", ".join(f"{c} string" for c in READING_COLUMNS))
     write_digest(none, none, none, "town", tmp_dir)
     assert read_digest_in_order(spark, tmp_dir).collect() == []
+
+
+def test_conversion_spreads_one_file_over_tasks(spark, tmp_dir):
+    stored = [("2018/01/01 00:%02d:%02d" % divmod(i, 60), f"n{i % 7}", "metsense", "tmp112", "temperature", "1", str(i)) for i in range(2000)]
+    columns = ["timestamp", "node_id", "subsystem", "sensor", "parameter", "value_raw", "value_hrf"]
+    spark.createDataFrame(stored, columns).coalesce(1).write.parquet(f"{tmp_dir}/digest_readings.parquet")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # merges tasks with as few rows as these
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        table = G.convert_digest_to_parquet(spark, tmp_dir)
+    finally:
+        spark.conf.set(setting, before)
+    assert len(table.inputFiles()) > 1
+    assert sorted(r.value for r in table.collect()) == list(range(2000))
