@@ -27,6 +27,10 @@ ORDER = 6
 DISCOUNTS = {"toxic": 1.5, "ordinary": 0.75}
 #: Labelled texts that the class counts may use; beyond it, a sample by hash of the key.
 MOST_LABELLED = 200_000
+#: Strings that a task holds, half of them distinct, before it hands on their counts.
+MOST_HELD = 600_000
+#: Bytes of text that are split into words at once; the arrays for it take about 30 times as much.
+BYTES_AT_ONCE = 1 << 19
 
 _GRAM = np.uint64((1 << 8 * ORDER) - 1)
 _CONTEXT = np.uint64((1 << 8 * (ORDER - 1)) - 1)
@@ -52,31 +56,35 @@ def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return grams, np.cumsum(lengths + 1) - lengths - 1, which, first
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Strings of each task with how often toxic and ordinary texts have them (also 0)."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+def _merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    grams, which = np.unique(np.concatenate([g for g, _ in held]), return_inverse=True)
+    return grams, np.stack([np.bincount(which, np.concatenate([c[k] for _, c in held]), len(grams)).astype(np.int64) for k in (0, 1)])
+
 
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        grams, which = np.unique(np.concatenate([g for g, _ in held]), return_inverse=True)
-        counts = np.stack([np.bincount(which, np.concatenate([c[k] for _, c in held]), len(grams)) for k in (0, 1)])
-        return grams, counts
+def _rows(grams: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for i in range(0, len(grams), 100_000):
+        part = slice(i, i + 100_000)
+        yield pa.RecordBatch.from_arrays([pa.array(grams[part].view(np.int64)), *(pa.array(c[part]) for c in counts)], names=["gram", "toxic", "ordinary"])
 
-    for batch in (part for whole in batches for part in arrow_text.slices(whole)):
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Strings of each task with how often toxic and ordinary texts have them (also 0). A string
+    may have several rows, whose counts add up."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for batch in (part for whole in batches for part in arrow_text.slices(whole, limit=BYTES_AT_ONCE)):
         grams, begin, which, first = _distinct_words(batch.column("text"))
         if not len(grams):
             continue
         toxic = np.repeat(batch.column("label").fill_null(-1).to_numpy(zero_copy_only=False), np.diff(first))
         lengths = np.diff(begin, append=len(grams))
         counts = np.stack([np.repeat(np.bincount(which[toxic == k], minlength=len(begin)), lengths) for k in (1, 0)])
-        held.append((grams, counts))
-        if sum(len(g) for g, _ in held) > 4_000_000:
-            held[:] = [merged()]
+        held.append(_merged([(grams, counts)]))
+        if sum(len(g) for g, _ in held) > MOST_HELD:
+            held[:] = [_merged(held)]
+            if len(held[0][0]) > MOST_HELD // 2:
+                yield from _rows(*held.pop())
     if held:
-        grams, counts = merged()
-        for i in range(0, len(grams), 100_000):
-            part = slice(i, i + 100_000)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(grams[part].view(np.int64)), *(pa.array(c[part].astype(np.int64)) for c in counts)], names=["gram", "toxic", "ordinary"])
+        yield from _rows(*_merged(held))
 
 
 def _table(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -164,7 +172,7 @@ def score_toxicity(docs: DataFrame, model: tuple, text: str = "text", out: str =
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            parts = arrow_text.slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], names=["text"]))
+            parts = arrow_text.slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], names=["text"]), limit=BYTES_AT_ONCE)
             yield pd.Series([text_score(r) for part in parts for r in word_ratios(shared.value, part.column(0))], dtype="float64")
 
     return docs.withColumn(out, scored(F.col(text)))
