@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from citysense.llm import infilling, prefix_trie, token_files
+from citysense.llm import byte_tokens, infilling, prefix_trie, token_files
 from citysense.llm.byte_tokens import TokenMemory
 
 
@@ -73,6 +74,26 @@ def test_remembered_stretches_equal_the_library(tokenizer_json):
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_encoding_many_texts_takes_little_memory(tokenizer_json):
+    memory, texts = TokenMemory(tokenizer_json), pa.array(["some words that come again " * 40] * 8000)
+    memory.encode(texts[:1])
+    tracemalloc.start()
+    ids, counts = memory.encode(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(counts) == 8000 and counts.sum() == len(ids) and peak < 60e6
+
+
+def test_forgotten_stretches_are_encoded_anew(tokenizer_json, monkeypatch):
+    monkeypatch.setattr(byte_tokens, "REMEMBERED", 200)
+    rng, memory, library = random.Random(4), TokenMemory(tokenizer_json), Tokenizer.from_buffer(tokenizer_json)
+    for _ in range(40):
+        texts = [" ".join(f"w{min(rng.choices(range(400), k=3))}é" for _ in range(20)) for _ in range(8)]
+        ids, counts = memory.encode(pa.array(texts))
+        assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+        assert len(memory.keys) < 400
+
+
 def test_planes_hold_any_ids():
     ids = np.array([0, 1, 255, 256, 2**31, 2**32 - 1] * 50, np.uint32)
     data, lengths = token_files.pack(ids)
