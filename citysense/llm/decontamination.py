@@ -34,6 +34,8 @@ LEAST_COSINE = 0.1
 #: Shares of an item's words found in order: enough alone, and enough with its answer.
 COPIED, REWORDED = 0.8, 0.5
 ANSWER_WORDS = 5
+#: Words of texts and items that are counted at once when candidates are compared.
+COUNTED_AT_ONCE = 1 << 20
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -126,6 +128,38 @@ def _common_words(places: dict[int, int], length: int, other: list[int], least:
     return length - row.bit_count()
 
 
+def _word_counts(features: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For items given by the places of their words: a number for each distinct word of an item, from 1
+    (by item and place; 0: not in the item), and how often the item has it (by item and number)."""
+    distinct = [np.unique(own, return_counts=True) for own in features]
+    most = max(len(own) for own, _ in distinct)
+    numbers = np.zeros((len(features), size), np.min_scalar_type(most))
+    counts = np.zeros((len(features), most + 1), np.int32)
+    for i, (own, count) in enumerate(distinct):
+        numbers[i, own] = np.arange(1, len(own) + 1)
+        counts[i, 1:len(own) + 1] = count
+    return numbers, counts
+
+
+def _shared_words(used: np.ndarray, start: np.ndarray, end: np.ndarray, item: np.ndarray, numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How many words each stretch of text shares with its item in whatever order, each word at most
+    as often as the item has it. No common subsequence is longer."""
+    out, width = np.zeros(len(start), np.int64), counts.shape[1]
+    cost = np.cumsum(end - start + width)
+    first = 0
+    while first < len(start):
+        stop = max(int(np.searchsorted(cost, (cost[first - 1] if first else 0) + COUNTED_AT_ONCE, side="right")), first + 1)
+        own, sizes = item[first:stop], (end - start)[first:stop]
+        stretch = np.repeat(np.arange(stop - first), sizes)
+        at = np.arange(len(stretch)) + (start[first:stop] - np.cumsum(sizes) + sizes)[stretch]
+        number = numbers[own[stretch], used[at]]
+        inside = np.flatnonzero(number)
+        found = np.bincount(stretch[inside] * width + number[inside], minlength=len(own) * width).reshape(-1, width)
+        out[first:stop] = np.minimum(found, counts[own]).sum(axis=1)
+        first = stop
+    return out
+
+
 def _block_scores(affinity: np.ndarray, word: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Sum of the affinity rows of each block's words. Blocks have at most STEP words, so the
     first words of all blocks are added, then the second ones, and so on."""
@@ -146,8 +180,10 @@ def _is_leak(match: tuple[float, float, bool]) -> bool:
 
 
 def _search(batches: Iterator[pa.RecordBatch], index: tuple) -> Iterator[pa.RecordBatch]:
-    weight, place, affinity, query_items, items = index
+    weight, place, affinity, query_items, items, word_counts = index
     lengths = np.array([items[i][1] for i in query_items.tolist()])
+    rows = {i: k for k, i in enumerate(items)}
+    item_rows = np.array([rows[i] for i in query_items.tolist()])
     for batch in (part for whole in batches for part in arrow_text.slices(whole)):
         words, first = _words(batch.column("text"))
         counts = np.diff(first)
@@ -181,10 +217,9 @@ def _search(batches: Iterator[pa.RecordBatch], index: tuple) -> Iterator[pa.Reco
                 r = of[passage[p]]
                 middle = first[r] + (passage[p] - begin[r]) * STEP
                 start, end = np.maximum(first[r], middle - lengths[q]), np.minimum(first[r + 1], middle + 2 * STEP + lengths[q])
-                for r, item, start, end, cosine in zip(*(v.tolist() for v in (r, query_items[q], start, end, cosines[p, q]))):
-                    places, length, answer, answer_length, own_features = items[item]
-                    if np.count_nonzero(own_features[used[start:end]]) < REWORDED * length:
-                        continue  # too few of the item's words, in whatever order
+                enough = _shared_words(used, start, end, item_rows[q], *word_counts) >= REWORDED * lengths[q]
+                for r, item, start, end, cosine in zip(*(v[enough].tolist() for v in (r, query_items[q], start, end, cosines[p, q]))):
+                    places, length, answer, answer_length = items[item]
                     old = found.get((r, item), (0.0, 0.0, False))
                     if old[1] == 1:
                         continue
@@ -222,10 +257,9 @@ def _index(items: DataFrame) -> tuple | None:
     words, first = _words(texts["text"].combine_chunks())
     lists = {i: words[a:b].tolist() for i, a, b in zip(texts["item_id"].to_pylist(), first[:-1], first[1:])}
     answers = {i: w[-ANSWER_WORDS:] for i, w in lists.items()}
-    has = {i: np.zeros(len(used) + 1, bool) for i in lists}  # the last place is for words that no item has
-    for i, a, b in zip(lists, first[:-1], first[1:]):
-        has[i][place[_features(words[a:b])]] = True
-    return weight, place, affinity, told["item_id"].to_numpy(), {i: (_places(w), len(w), _places(answers[i]), len(answers[i]), has[i]) for i, w in lists.items()}
+    # One place more than in use: the last one is for words that no item has.
+    word_counts = _word_counts([place[_features(words[a:b])] for a, b in zip(first[:-1], first[1:])], len(used) + 1)
+    return weight, place, affinity, told["item_id"].to_numpy(), {i: (_places(w), len(w), _places(answers[i]), len(answers[i])) for i, w in lists.items()}, word_counts
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
