@@ -2,11 +2,12 @@
 
 Encoding keeps an agenda of adjacent symbol pairs, ordered by the score of the piece that
 they would form, then by place. The best pair is merged, its new neighbours join the agenda,
-and stale entries are skipped when they come up. Characters without a piece become bytes.
+and stale entries are skipped when they come up. For short texts the agenda is a plain list with one
+entry for each pair. Characters without a piece become bytes.
 
 Merges never cross a place where no piece of the vocabulary has the two characters side by
 side after a letter, such as before a space. Texts are cut there, and each distinct stretch
-is merged once and remembered. The memory is emptied when it reaches a fixed size.
+is merged once and remembered. When the memory is full, stretches that haven't come again are forgotten.
 
 The sentencepiece library encodes every distinct stretch too when it is first merged, and in every
 Arrow batch some whole texts; a difference is an error.
@@ -18,6 +19,8 @@ import heapq
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
+from math import inf
 
 import pandas as pd
 import sentencepiece
@@ -27,6 +30,10 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Distinct stretches that one Python worker remembers.
 REMEMBERED = 500_000
+#: Up to so many characters, looking through a list of all pairs is faster than keeping a heap.
+SHORT = 24
+#: Stretches that the library encodes at once; longer lists of ids would slow garbage collection.
+COMPARED_AT_ONCE = 2_000
 #: Each batch compares texts with the library until they hold this share of its characters.
 COMPARED_SHARE = 0.02
 
@@ -48,10 +55,36 @@ class MergeVocabulary:
         self.shown = [p.replace(SPACE, " ") for p in self.pieces]
         self.library = library
         self.unchecked: list[tuple[str, list[int]]] = []
-        self.known: dict[str, tuple[str, int, str]] = {}
+        #: The ids, joined by commas, of stretches of late and of those that may be forgotten next.
+        self.known: dict[str, str] = {}
+        self.older: dict[str, str] = {}
+        #: What the ids of a stretch decode to, where that isn't the stretch itself.
+        self.changed: dict[str, str] = {}
 
     def merge(self, text: str) -> list[int]:
         """Ids of one stretch, by merging the cheapest adjacent pair until none is left."""
+        out: list[int] = []
+        for symbol in self._merge_short(text) if len(text) <= SHORT else self._merge_long(text):
+            if symbol in self.ids:
+                out.append(self.ids[symbol])
+            elif symbol:
+                out += [self.bytes[b] for b in symbol.encode()] if self.byte_of else [self.unknown]
+        return out
+
+    def _merge_short(self, text: str) -> list[str]:
+        cost, symbols = self.costs.get, list(text)
+        agenda = [cost(a + b, inf) for a, b in pairwise(text)]
+        while agenda and (least := min(agenda)) < inf:
+            i = agenda.index(least)
+            del agenda[i]
+            symbols[i] = pair = symbols[i] + symbols.pop(i + 1)
+            if i < len(agenda):
+                agenda[i] = cost(pair + symbols[i + 1], inf)
+            if i:
+                agenda[i - 1] = cost(symbols[i - 1] + pair, inf)
+        return symbols
+
+    def _merge_long(self, text: str) -> list[str]:
         costs, symbols = self.costs, list(text)
         n = len(symbols)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -78,29 +111,36 @@ class MergeVocabulary:
                 left = symbols[h] + pair
                 if left in costs:
                     heapq.heappush(agenda, (costs[left], h, left))
-        out: list[int] = []
-        for symbol in symbols:
-            if symbol in self.ids:
-                out.append(self.ids[symbol])
-            elif symbol:
-                out += [self.bytes[b] for b in symbol.encode()] if self.byte_of else [self.unknown]
-        return out
+        return symbols
 
-    def stretches(self, text: str) -> list[tuple[str, int, str]]:
-        """For each stretch its ids joined by commas, how many they are, and what they decode to."""
+    def encode_and_decode(self, text: str) -> tuple[str, int, str]:
+        """The ids of a text joined by commas, how many they are, and what they decode to."""
         if not text:
-            return []
-        known, out = self.known, []
-        for part in _STRETCH.findall(SPACE + text.replace(" ", SPACE)):
-            found = known.get(part)
-            if found is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                ids = self.merge(part)
-                self.unchecked.append((part, ids))
-                found = known[part] = (",".join(map(str, ids)), len(ids), self.spell(ids))
-            out.append(found)
-        return out
+            return "", 0, ""
+        if len(self.known) >= REMEMBERED // 2:
+            self.known, self.older = {}, self.known
+            self.changed = {part: shown for part, shown in self.changed.items() if part in self.older}
+        known, parts = self.known.get, _STRETCH.findall(SPACE + text.replace(" ", SPACE))
+        ids = ",".join([known(part) or self._recall(part) for part in parts])
+        if self.changed.keys().isdisjoint(parts):
+            decoded = text.replace(SPACE, " ")
+        else:
+            decoded = "".join([self.changed.get(part, part.replace(SPACE, " ")) for part in parts]).removeprefix(" ")
+        return ids, ids.count(",") + 1, decoded
+
+    def _recall(self, part: str) -> str:
+        """The ids of a stretch that isn't among those of late; it joins them."""
+        found = self.older.get(part)
+        if found is None:
+            ids = self.merge(part)
+            self.unchecked.append((part, ids))
+            if len(self.unchecked) >= COMPARED_AT_ONCE:
+                self.check_new()
+            found, shown = ",".join(map(str, ids)), self.spell(ids)
+            if shown != part.replace(SPACE, " "):
+                self.changed[part] = shown
+        self.known[part] = found
+        return found
 
     def check_new(self) -> None:
         """Compare the stretches merged since the last call with the library, all in one call."""
@@ -112,7 +152,7 @@ class MergeVocabulary:
                 raise ValueError(f"ids differ from the sentencepiece library's: {part[:80]!r}")
 
     def encode(self, text: str) -> list[int]:
-        return [int(i) for ids, _, _ in self.stretches(text) for i in ids.split(",")]
+        return [int(i) for i in self.encode_and_decode(text)[0].split(",") if i]
 
     def spell(self, ids: list[int]) -> str:
         """What the pieces of these ids say, one after the other; byte pieces join to characters."""
@@ -160,10 +200,7 @@ def encode_pieces(text: Column, model_path: str) -> Column:
         library, vocabulary = _loaded(model)
         for batch in batches:
             texts = batch.fillna("").tolist()
-            rows = []
-            for text in texts:
-                parts = vocabulary.stretches(text)
-                rows.append((",".join([p[0] for p in parts]), sum([p[1] for p in parts]), "".join([p[2] for p in parts]).removeprefix(" ")))
+            rows = [vocabulary.encode_and_decode(text) for text in texts]
             vocabulary.check_new()
             _compare(library, texts, rows)
             yield pd.DataFrame(rows, columns=["ids", "n_ids", "decoded"])
